@@ -17,6 +17,10 @@ FIELD_PATTERN = r"[^|\\]+"
 # field; the match fails (giving '') when the record has fewer than two fields.
 SECOND_FIELD_PATTERN = r"^[|\\]*+[^|\\]++[|\\]++([^|\\]++)"
 
+# A record whose second field is a valid client id, captured as group 1: the
+# 32 characters must be followed by a separator or the end of the record.
+VALID_SECOND_FIELD_PATTERN = r"^[|\\]*+[^|\\]++[|\\]++([a-zA-Z0-9]{32})(?![^|\\])"
+
 # A valid client id: exactly 32 ASCII letters or digits, case kept.  \A and \z
 # are used instead of ^ and $ because $ also matches before a trailing line
 # terminator such as U+2028.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from logsift.functions import any_hit, is_hidden_file, is_valid_client_id, log_day, second_field, split_records
 from logsift.functions.patterns import EARLIER_COUNT_PATTERN
+from logsift.operators.records import record_pairs
 
 
 def file_quality_report(access_lines: DataFrame, keywords: Sequence[str]) -> DataFrame:
@@ -20,12 +21,11 @@ def file_quality_report(access_lines: DataFrame, keywords: Sequence[str]) -> Dat
     file, so a file holding a large share of the rows is no hot spot.
     """
     line = F.col("line")
-    zipped = F.arrays_zip(split_records(line).alias("record"), split_records(F.lower(line)).alias("record_lc"))
     rows = access_lines.select(
         "file_name",
         line.isNull().alias("_null"),
         (line.isNotNull() & (F.size(split_records(line)) == 0)).alias("_blank"),
-        F.posexplode_outer(zipped).alias("_pos", "_rec"),
+        F.posexplode_outer(record_pairs(line)).alias("_pos", "_rec"),
     )
     rec = F.col("_rec.record")
     cid = second_field(rec)

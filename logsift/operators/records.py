@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsift.functions import any_hit, is_hidden_file, is_valid_client_id, second_field, split_records
+from logsift.functions.patterns import VALID_SECOND_FIELD_PATTERN
 
 
 def visible_lines(access_lines: DataFrame, file_col: str = "file_name") -> DataFrame:
@@ -20,6 +21,11 @@ def visible_lines(access_lines: DataFrame, file_col: str = "file_name") -> DataF
     return access_lines.where(~is_hidden_file(file_col))
 
 
+def record_pairs(line: Column | str) -> Column:
+    """The records of a line as array<struct<record, record_lc>>, each with its lower-cased form."""
+    return F.transform(split_records(line), lambda r: F.struct(r.alias("record"), F.lower(r).alias("record_lc")))
+
+
 def explode_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """One row per record of each line.
 
@@ -27,19 +33,14 @@ def explode_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ``record`` and ``record_lc`` (the record lower-cased, which every keyword
     test reads) and drops the line itself.  Null and blank lines give no row.
 
-    The line is lower-cased once and split twice rather than lower-casing each
-    record in both the keyword filter and the projection after it: Catalyst
-    inlines a projected ``lower(record)`` into every pushed-down keyword test.
-    Lower-casing never creates or removes separator characters, so both splits
-    give the same number of records in the same order.
+    Each record is lower-cased once, inside the generator: a projected
+    ``lower(record)`` would be inlined by Catalyst into every pushed-down
+    keyword test and computed again.  Lower-casing records rather than whole
+    lines also keeps ASCII-only records on the fast path when another record
+    of the line holds non-ASCII text.
     """
-    line = F.col(line_col)
-    zipped = F.arrays_zip(
-        split_records(line).alias("record"),
-        split_records(F.lower(line)).alias("record_lc"),
-    )
     keep = [c for c in lines.columns if c != line_col]
-    return lines.select(*keep, F.posexplode(zipped).alias("_pos", "_rec")).select(
+    return lines.select(*keep, F.posexplode(record_pairs(line_col)).alias("_pos", "_rec")).select(
         *keep,
         (F.col("_pos") + 1).cast("int").alias("record_index"),
         F.col("_rec.record").alias("record"),
@@ -95,8 +96,13 @@ def keyword_records(access_lines: DataFrame, keywords: Sequence[str],
     cols = list(dict.fromkeys([*keep, "line"]))
     lines = visible_lines(access_lines).select(*cols)
     recs = explode_records(lines).where(any_hit("record_lc", keywords))
-    recs = extract_client_id(recs, fail_on=keywords if fail_on_malformed else None)
-    return filter_valid_clients(recs)
+    if fail_on_malformed:
+        return filter_valid_clients(extract_client_id(recs, fail_on=keywords))
+    # One anchored pattern both tests and cuts out a valid second field, so
+    # the filter and the projection each run one short regex per record.
+    record = F.col("record")
+    return (recs.where(record.rlike(VALID_SECOND_FIELD_PATTERN))
+            .withColumn("client_id", F.regexp_extract(record, VALID_SECOND_FIELD_PATTERN, 1)))
 
 
 def parse_records(access_lines: DataFrame, keywords: Sequence[str]) -> DataFrame:
