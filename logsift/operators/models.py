@@ -1,7 +1,8 @@
 """Learned scores and segments over per-client keyword profiles (Spark ML).
 
-Training runs as distributed Spark ML jobs (tree aggregation of gradients or
-cluster statistics); the model itself is a handful of numbers.
+Training runs as distributed Spark ML jobs over one row per client (split
+statistics for the forest, cluster statistics for k-means), never over the
+logs themselves.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -29,21 +30,26 @@ def include_profile(records: DataFrame, include: Sequence[str], exclude: Sequenc
             .agg(*aggs, F.count_if(inc).cast("double").alias("f_any"), F.bool_or(exc).alias("is_vetoed")))
 
 
-def veto_propensity(profile: DataFrame, is_training: Column) -> DataFrame:
-    """Fit a logistic regression of the veto on log-scaled include counts; score every client.
+def veto_propensity(profile: DataFrame, is_training: Column, trees: int = 100, depth: int = 5,
+                    seed: int = 1) -> DataFrame:
+    """Fit a random forest of the veto on include activity; score every client.
 
+    Features are the log of each include keyword's record count and of all
+    include hits, plus each keyword's share of the client's include hits.
     ``is_training`` selects the clients to learn from; every client is scored.
-    Exclude-keyword hits are never a feature.
+    Exclude-keyword hits are never a feature.  Spark grows all trees level by
+    level in the same passes over the data.
     """
-    features = [c for c in profile.columns if c.startswith("f")]
-    logged = profile.select("client_id", "is_vetoed", is_training.alias("_train"),
-                            *[F.log1p(c).alias(c) for c in features])
-    label = F.col("is_vetoed").cast("double").alias("label")
-    data = logged.select("*", label)
+    counts = [c for c in profile.columns if c.startswith("f")]
+    shares = [(F.col(c) / F.greatest(F.col("f_any"), F.lit(1.0))).alias(f"share_{c}")
+              for c in counts if c != "f_any"]
+    data = profile.select("client_id", "is_vetoed", is_training.alias("_train"),
+                          *[F.log1p(c).alias(c) for c in counts], *shares,
+                          F.col("is_vetoed").cast("double").alias("label"))
+    features = [c for c in data.columns if c.startswith(("f", "share_"))]
     model = Pipeline(stages=[
-        VectorAssembler(inputCols=features, outputCol="raw"),
-        StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+        VectorAssembler(inputCols=features, outputCol="features"),
+        RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=trees, maxDepth=depth, seed=seed),
     ]).fit(data.where("_train"))
     scored = model.transform(data)
     return scored.select("client_id", "is_vetoed",
