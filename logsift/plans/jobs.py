@@ -363,3 +363,30 @@ def find_and_exclude_window(spark: SparkSession, folder: str, days: int = 7) ->
     window = lines.where((F.col("log_day") > F.date_sub(latest, days)) & (F.col("log_day") <= latest))
     recs = job_records(spark, folder, [*INC, *EXC], lines=window)
     return clients.keep_qualified_clients(clients.summarize_clients(recs, INC, EXC))
+
+
+# ------------------------------------------------------ raw text in, text out
+
+def keyword_frequency_text(spark: SparkSession, input_path: str, output: str,
+                           kws: Sequence[str] = FREQ, strict: bool = False) -> None:
+    """The frequency job from raw text logs (a file, folder or glob) to a new text folder."""
+    def run():
+        lines = text_io.scan_text_logs(spark, input_path)
+        counts = clients.keyword_counts(records.keyword_records(lines, kws, fail_on_malformed=strict), kws)
+        if strict:
+            counts = _stage(counts, spark, "keyword_frequency_text-counts")
+        text_io.write_keyword_counts(counts, output)
+    _strict(run, spark, "keyword_frequency_text")
+
+
+def find_and_exclude_text(spark: SparkSession, input_path: str, output: str, include: Sequence[str] = INC,
+                          exclude: Sequence[str] = EXC, strict: bool = False) -> None:
+    """The exclusion job from raw text logs (a file, folder or glob) to a new text folder."""
+    def run():
+        lines = text_io.scan_text_logs(spark, input_path)
+        recs = records.keyword_records(lines, [*include, *exclude], fail_on_malformed=strict)
+        kept = clients.keep_qualified_clients(clients.summarize_clients(recs, include, exclude))
+        if strict:
+            kept = _stage(kept, spark, "find_and_exclude_text-kept")
+        text_io.write_client_counts(kept, output)
+    _strict(run, spark, "find_and_exclude_text")
