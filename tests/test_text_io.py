@@ -17,13 +17,13 @@ def write_bytes(path, data: bytes):
 
 
 def test_line_endings_bom_utf8_hidden_and_gzip(spark, scratch):
-    write_bytes(os.path.join(scratch, "a.txt"), b"\xef\xbb\xbfone\ntwo\rthree\r\nfour")
+    write_bytes(os.path.join(scratch, "a.txt"), b"\xef\xbb\xbfone\ntwo\rthree\r\nfour\n\xef\xbb\xbffive")
     write_bytes(os.path.join(scratch, "_h.txt"), b"hidden\n")
     write_bytes(os.path.join(scratch, ".h.txt"), b"hidden too\n")
     with gzip.open(os.path.join(scratch, "b.txt.gz"), "wb") as f:
         f.write(b"x|\xa1\xa4qunar\n")
     lines = sorted(r.line for r in text_io.scan_text_logs(spark, os.path.join(scratch, "*.txt*")).collect())
-    assert lines == ["four", "one", "three", "two", "x|��qunar"]
+    assert lines == ["four", "one", "three", "two", "x|\ufffd\ufffdqunar", "\ufefffive"]
 
 
 def test_sinks_write_exact_bytes_in_key_order(spark, scratch):
