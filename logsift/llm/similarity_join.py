@@ -5,9 +5,11 @@ given part of the runs of both.  Comparing all pairs is out of the question, so:
 
 1.  Documents with equal sets form one class and are compared as one.
 2.  Shingles are put in an order, rare ones first.  Two sets that are alike enough
-    must share one of the first few shingles of each, so only classes that do are
-    kept together, in families.  The order rests on counts over all documents in a
-    table of fixed size; any order gives the same links, a good one small families.
+    must share one of the first few shingles of each.  The order rests on counts over
+    all documents in a table of fixed size; any order gives the same links, a good one
+    few classes that share a leading shingle by chance.  Where few do, size and
+    signature of each two must also allow a link; where many do, as in large groups of
+    near copies, all are taken to belong together.  This makes families.
 3.  Each family becomes a signature tree.  Its nodes hold the smallest and largest
     size of the sets below and a bitmap of their shingles, combined by OR.  Walking
     two subtrees at once, a pair of nodes is dropped if the sizes are too far apart,
@@ -38,9 +40,13 @@ from logsift.llm.words import WHITE_SPACE, find_words, mix, slices, windows
 COUNTERS = 1 << 20
 #: Shingles of one subtree, but for a longer single document; a task holds two subtrees.
 SUBTREE_SHINGLES = 1 << 20
-#: Documents in a leaf, and bits of a signature.
+#: Documents in a leaf, and bits of the signatures in a tree.
 LEAF = 32
 SIGNATURE_BITS = 1 << 14
+#: Bits of the signature that travels with each set, and classes that may share a leading
+#: shingle to be compared with each other by it.
+SHORT_SIGNATURE_BITS = 2048
+MOST_COMPARED = 32
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -62,13 +68,19 @@ def _fingerprint(shingles: np.ndarray) -> tuple[int, int]:
     return tuple(mix(two + np.uint64(len(shingles))).view(np.int64).tolist())
 
 
+def _short_signature(shingles: np.ndarray) -> bytes:
+    bits = np.zeros(SHORT_SIGNATURE_BITS, bool)
+    bits[(shingles % np.uint64(SHORT_SIGNATURE_BITS)).astype(np.int64)] = True
+    return np.packbits(bits).tobytes()
+
+
 def _sets(docs: DataFrame, size: int) -> DataFrame:
-    """Per document its number of shingles and the fingerprint of its set.
+    """Per document its number of shingles, and the fingerprint and short signature of its set.
 
     The last row of each task has nothing but `counts`: in how many of its documents
     the shingles of each counter occur.
     """
-    names = ["doc_id", "n_shingles", "print_a", "print_b", "counts"]
+    names = ["doc_id", "n_shingles", "print_a", "print_b", "signature", "counts"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
@@ -79,10 +91,11 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
                 prints = [_fingerprint(x) for x in sets]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array([a for a, _ in prints], pa.int64()),
-                     pa.array([b for _, b in prints], pa.int64()), pa.nulls(len(batch), pa.binary())], names=names)
-        yield pa.RecordBatch.from_arrays([*[pa.nulls(1, pa.int64())] * 4, pa.array([_packed(total)], pa.binary())], names=names)
+                     pa.array([b for _, b in prints], pa.int64()),
+                     pa.array([_short_signature(x) for x in sets], pa.binary()), pa.nulls(len(batch), pa.binary())], names=names)
+        yield pa.RecordBatch.from_arrays([*[pa.nulls(1, pa.int64())] * 4, pa.nulls(1, pa.binary()), pa.array([_packed(total)], pa.binary())], names=names)
 
-    return docs.mapInArrow(scan, "doc_id long, n_shingles long, print_a long, print_b long, counts binary")
+    return docs.mapInArrow(scan, "doc_id long, n_shingles long, print_a long, print_b long, signature binary, counts binary")
 
 
 def _packed(counts: np.ndarray) -> bytes:
@@ -124,6 +137,38 @@ def _leading_shingles(docs: DataFrame, order: np.ndarray, size: int, percent: in
     return docs.select("text").mapInArrow(scan, "key long, print_a long")
 
 
+def _may_link(pairs: DataFrame, percent: int) -> DataFrame:
+    """Pairs x, y of sets, given n_x, n_y and signatures s_x, s_y, that may share enough."""
+    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n_x, n_y = (batch.column(c).to_numpy() for c in ("n_x", "n_y"))
+            s_x, s_y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(len(batch), -1) for c in ("s_x", "s_y"))
+            # Each bit that only one of them has is a shingle that the other lacks.
+            most = np.minimum(n_x - np.bitwise_count(s_x & ~s_y).sum(axis=1, dtype=np.int64),
+                              n_y - np.bitwise_count(s_y & ~s_x).sum(axis=1, dtype=np.int64))
+            yield batch.select(["x", "y"]).filter(pa.array(most * (100 + percent) >= percent * (n_x + n_y)))
+
+    return pairs.mapInArrow(test, "x long, y long")
+
+
+def _near(keys: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Links x, y between the fingerprints of classes that belong to one family."""
+    keys = staged(keys.distinct(), "leading-shingles")
+    shared = keys.groupBy("key").agg(F.min("print_a").alias("hub"), F.count("*").alias("n")).where("n > 1")
+    owners = staged(join_hot(keys, shared, ["key"], "print_a"), "shared-shingles")
+    many = owners.where(F.col("n") > MOST_COMPARED).select(F.col("hub").alias("x"), F.col("print_a").alias("y")).distinct()
+    few = (owners.where(F.col("n") <= MOST_COMPARED).join(classes.select("print_a", "n_shingles"), "print_a")
+           .groupBy("key").agg(F.array_sort(F.collect_set(F.struct("n_shingles", "print_a"))).alias("own"))
+           .select("own", F.posexplode("own").alias("at", "x")))
+    # Sorted by size, each is compared with those after it that aren't too large.
+    rest = F.filter(F.slice("own", F.col("at") + 2, F.size("own")), lambda y: y["n_shingles"] * percent <= F.col("x.n_shingles") * 100)
+    pairs = few.select("x", F.explode(rest).alias("y")).select(F.col("x.print_a").alias("x"), F.col("y.print_a").alias("y")).distinct()
+    for side in ("x", "y"):
+        own = classes.select(F.col("print_a").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("signature").alias(f"s_{side}"))
+        pairs = pairs.join(own, side)
+    return many.union(_may_link(pairs, percent))
+
+
 @dataclass
 class _Node:
     """A subtree: places of its sets in size order, size range, OR of signatures, bits lost to collisions."""
@@ -275,12 +320,11 @@ def join_similar(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
     scanned = staged(_sets(docs, size), "shingle-sets")
     sets = scanned.where("counts is null").drop("counts")
     some = sets.where("n_shingles > 0 and doc_id is not null")
-    classes = staged(some.groupBy("print_a", "print_b", "n_shingles").agg(F.min("doc_id").alias("rep")), "classes")
+    classes = staged(some.groupBy("print_a", "print_b", "n_shingles").agg(
+        F.min("doc_id").alias("rep"), F.first("signature").alias("signature")), "classes")
 
-    keys = staged(_leading_shingles(docs, _counts(scanned), size, percent), "leading-shingles")
-    shared = keys.groupBy("key").agg(F.min("print_a").alias("hub"), F.max("print_a").alias("other")).where("hub < other")
-    near = join_hot(keys, shared, ["key"], "print_a").where("print_a != hub").select("hub", "print_a").distinct()
-    families = staged(connected_components(near), "families")
+    keys = _leading_shingles(docs, _counts(scanned), size, percent)
+    families = staged(connected_components(_near(keys, classes, percent)), "families")
 
     members = classes.join(families, classes["print_a"] == families["node"]).select(
         "rep", "n_shingles", F.col("component").alias("family"))
