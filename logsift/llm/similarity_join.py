@@ -43,10 +43,10 @@ SUBTREE_SHINGLES = 1 << 20
 #: Documents in a leaf, and bits of the signatures in a tree.
 LEAF = 32
 SIGNATURE_BITS = 1 << 14
-#: Bits of the signature that travels with each set, and classes that may share a leading
-#: shingle to be compared with each other by it.
-SHORT_SIGNATURE_BITS = 2048
+#: Classes that may share a leading shingle to be compared with each other by signature.
 MOST_COMPARED = 32
+#: Documents of families, as ids, that are sent to the texts; more are joined by shuffling.
+MOST_SENT = 500_000
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -68,14 +68,22 @@ def _fingerprint(shingles: np.ndarray) -> tuple[int, int]:
     return tuple(mix(two + np.uint64(len(shingles))).view(np.int64).tolist())
 
 
-def _short_signature(shingles: np.ndarray) -> bytes:
-    bits = np.zeros(SHORT_SIGNATURE_BITS, bool)
-    bits[(shingles % np.uint64(SHORT_SIGNATURE_BITS)).astype(np.int64)] = True
+def _signature(shingles: np.ndarray) -> bytes:
+    """A bitmap of the shingles with two to four bits for each."""
+    size = max(512, 1 << (2 * len(shingles)).bit_length())
+    bits = np.zeros(size, bool)
+    bits[(shingles & np.uint64(size - 1)).astype(np.int64)] = True
     return np.packbits(bits).tobytes()
 
 
+def _common_size(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures, one per row, with the longer ones folded to the size of the others."""
+    size = min(x.shape[1], y.shape[1])
+    return tuple(np.bitwise_or.reduce(s.reshape(len(s), -1, size), axis=1) for s in (x, y))
+
+
 def _sets(docs: DataFrame, size: int) -> DataFrame:
-    """Per document its number of shingles, and the fingerprint and short signature of its set.
+    """Per document its number of shingles, and the fingerprint and signature of its set.
 
     The last row of each task has nothing but `counts`: in how many of its documents
     the shingles of each counter occur.
@@ -92,7 +100,7 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array([a for a, _ in prints], pa.int64()),
                      pa.array([b for _, b in prints], pa.int64()),
-                     pa.array([_short_signature(x) for x in sets], pa.binary()), pa.nulls(len(batch), pa.binary())], names=names)
+                     pa.array([_signature(x) for x in sets], pa.binary()), pa.nulls(len(batch), pa.binary())], names=names)
         yield pa.RecordBatch.from_arrays([*[pa.nulls(1, pa.int64())] * 4, pa.nulls(1, pa.binary()), pa.array([_packed(total)], pa.binary())], names=names)
 
     return docs.mapInArrow(scan, "doc_id long, n_shingles long, print_a long, print_b long, signature binary, counts binary")
@@ -139,14 +147,22 @@ def _leading_shingles(docs: DataFrame, order: np.ndarray, size: int, percent: in
 
 def _may_link(pairs: DataFrame, percent: int) -> DataFrame:
     """Pairs x, y of sets, given n_x, n_y and signatures s_x, s_y, that may share enough."""
+    def lacking(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        return np.bitwise_count(x & ~y).sum(axis=1, dtype=np.int64)
+
     def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n_x, n_y = (batch.column(c).to_numpy() for c in ("n_x", "n_y"))
-            s_x, s_y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(len(batch), -1) for c in ("s_x", "s_y"))
-            # Each bit that only one of them has is a shingle that the other lacks.
-            most = np.minimum(n_x - np.bitwise_count(s_x & ~s_y).sum(axis=1, dtype=np.int64),
-                              n_y - np.bitwise_count(s_y & ~s_x).sum(axis=1, dtype=np.int64))
-            yield batch.select(["x", "y"]).filter(pa.array(most * (100 + percent) >= percent * (n_x + n_y)))
+            all_x, all_y = (np.array(batch.column(c).to_pylist(), object) for c in ("s_x", "s_y"))
+            sizes = np.array([(len(x), len(y)) for x, y in zip(all_x, all_y, strict=True)]).reshape(-1, 2)
+            fits = np.zeros(len(batch), bool)
+            for pair in np.unique(sizes, axis=0):
+                at = np.flatnonzero((sizes == pair).all(axis=1))
+                x, y = _common_size(*(np.frombuffer(b"".join(s[at]), np.uint64).reshape(len(at), -1) for s in (all_x, all_y)))
+                # Each bit that only one of them has is a shingle that the other lacks.
+                most = np.minimum(n_x[at] - lacking(x, y), n_y[at] - lacking(y, x))
+                fits[at] = most * (100 + percent) >= percent * (n_x[at] + n_y[at])
+            yield batch.select(["x", "y"]).filter(pa.array(fits))
 
     return pairs.mapInArrow(test, "x long, y long")
 
@@ -328,7 +344,8 @@ def join_similar(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
 
     members = classes.join(families, classes["print_a"] == families["node"]).select(
         "rep", "n_shingles", F.col("component").alias("family"))
-    walks = _subtrees(members, percent, subtree)
+    walks = staged(_subtrees(members, percent, subtree), "walks")
+    walks = F.broadcast(walks) if walks.count() <= MOST_SENT else walks
     links = (docs.join(walks, docs["doc_id"] == walks["rep"]).select("walk", "subtree", "rep", "text")
              .groupBy("walk").applyInArrow(lambda rows: _walk(rows, size, percent), "a long, b long"))
     components = connected_components(links)
