@@ -44,7 +44,8 @@ def _sum_before(lengths: Column, blocks: Column, i: Column) -> Column:
 def _spans_of(text: Column, rank: int, kind: str, pattern: str, least: int, least_value: int | None) -> Column:
     """Places, in characters, of all matches of one kind, from left to right."""
     # Each match is taken with the text since the one before it; their lengths add up to its place.
-    found = f"([\\s\\S]*?)({pattern})"
+    # \G holds it to the end of that one: without it, the text after the last match is searched again from each place.
+    found = f"\\G([\\s\\S]*?)({pattern})"
     before, match = F.regexp_extract_all(text, F.lit(found), F.lit(1)), F.regexp_extract_all(text, F.lit(found), F.lit(2))
     value = match if least_value is None else F.regexp_extract_all(text, F.lit(found), F.lit(4))
     parts = F.arrays_zip(before.alias("before"), match.alias("match"), value.alias("value"))

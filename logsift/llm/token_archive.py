@@ -57,7 +57,6 @@ class WordEncoder:
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.forget()
 
@@ -66,6 +65,7 @@ class WordEncoder:
         self.counts, self.ids = np.empty(0, np.int64), np.empty(0, np.uint32)
 
     def _learn(self, keys: np.ndarray, words: list[str]) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks are parallel already
         encoded = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
         starts = len(self.ids) + np.cumsum(counts) - counts
@@ -93,6 +93,7 @@ class WordEncoder:
 
 
 def _encoder(tokenizer_file: str, end_id: int) -> Callable[[pa.Array], list[np.ndarray]]:
+    """Encodes texts and appends the end id; sent to tasks with the words it has met so far."""
     encoder = WordEncoder(tokenizer_file)
     end = np.array([end_id], np.uint32)
     return lambda texts: [np.concatenate([ids, end]) for ids in encoder.encode(texts)]
@@ -122,12 +123,12 @@ def write_archive(docs: DataFrame, path: str, tokenizer_file: str, *, end_id: in
 
     spark = docs.sparkSession
     kind = np.uint16 if max(Tokenizer.from_file(tokenizer_file).get_vocab_size(), end_id + 1) <= 1 << 16 else np.uint32
-    shared = _train(docs, f"`{doc_id}`", f"`{text}`", _encoder(tokenizer_file, end_id), kind, sample)
+    encode = _encoder(tokenizer_file, end_id)
+    shared = _train(docs, f"`{doc_id}`", f"`{text}`", encode, kind, sample)
     name = hashlib.sha256(shared).hexdigest()
     spark.createDataFrame([(name, bytearray(shared))], "hash string, data binary").write.parquet(f"{path}/dictionary")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(tokenizer_file, end_id)
         frames = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(shared) if shared else None,
                                           write_content_size=True, write_dict_id=False)
         schema = pa.schema([
