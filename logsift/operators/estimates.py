@@ -60,5 +60,10 @@ def count_quantiles(counts: DataFrame, quantiles: Sequence[float], by: Sequence[
 
 
 def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Keep each row independently with probability ``fraction``; same seed, same sample."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Keep each row of a table read from Parquet with probability ``fraction``; same seed, same sample.
+
+    A row is known by its file and its place there, so the sample doesn't depend on
+    how the read is split into tasks.
+    """
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index")), F.lit(1 << 40))
+    return df.where(draw < int(fraction * (1 << 40)))

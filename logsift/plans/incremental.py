@@ -44,8 +44,11 @@ class SnapshotTable:
     def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self._log_path)
-        except AnalysisException:
-            return None
+        except AnalysisException as exc:
+            # No folder yet, or one without a committed entry; anything else is a real problem.
+            if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None
+            raise
 
     def applied(self) -> list[str]:
         """Applied batch keys, in the order they were applied (one row per batch)."""
@@ -62,14 +65,26 @@ class SnapshotTable:
         last = log.orderBy(F.col("seq").desc()).select("snapshot").first()
         return self.spark.read.parquet(last.snapshot)
 
+    def applied_files(self) -> DataFrame:
+        """file_name of every file that an applied batch has counted."""
+        log = self._log()
+        if log is None:
+            return self.spark.createDataFrame([], "file_name string")
+        return self.spark.read.schema("file_name string").parquet(*[f"{r.snapshot}-files" for r in log.select("snapshot").collect()])
+
     def apply(self, batch: str, delta: DataFrame, merge: Merge,
-              before_commit: Callable[[str], None] | None = None) -> bool:
-        """Merge ``delta`` in as batch ``batch``; False if that batch was applied already."""
+              before_commit: Callable[[str], None] | None = None, files: DataFrame | None = None) -> bool:
+        """Merge ``delta`` in as batch ``batch``; False if that batch was applied already.
+
+        ``files`` names the files counted in the delta; they are committed with it.
+        """
         done = self.applied()
         if batch in done:
             return False
         snapshot = f"{self.path}/snapshots/{len(done) + 1:08d}-{uuid.uuid4().hex[:8]}"
         merge(self.current(), delta).write.parquet(snapshot)
+        if files is not None:
+            files.write.parquet(f"{snapshot}-files")
         if before_commit is not None:
             before_commit(snapshot)
         entry = [(len(done) + 1, batch, snapshot, datetime.now(timezone.utc).replace(tzinfo=None))]
@@ -127,7 +142,8 @@ def incremental_exclusion(spark: SparkSession, folder: str, state: str | None =
     """Keep per-client include counts and veto flags across daily batches; publish the kept clients.
 
     Counts add and flags OR, so a veto arriving in a later batch removes a
-    client kept earlier.  The kept list is written after every batch.
+    client kept earlier.  Each batch's kept list is published before the batch is committed,
+    so a stop in between publishes it again instead of never.
     """
     recs = job_records(spark, folder, [*INC, *EXC], keep=("file_name",)).withColumn("log_day", log_day("file_name"))
     daily = _stage_by(clients.summarize_clients(recs, INC, EXC, by=("log_day",)),
@@ -137,12 +153,35 @@ def incremental_exclusion(spark: SparkSession, folder: str, state: str | None =
     merge = add_counts(("client_id",), extra=[F.bool_or("is_vetoed").alias("is_vetoed")])
     for day in _batch_keys(daily, "log_day"):
         delta = daily.where(F.col("log_day") == F.lit(day)).select("client_id", "n_records", "is_vetoed")
-        if table.apply(str(day), delta, merge):
-            kept = clients.keep_qualified_clients(table.current())
+
+        def publish(snapshot: str, day=day) -> None:
+            kept = clients.keep_qualified_clients(spark.read.parquet(snapshot))
             kept.write.mode("overwrite").parquet(f"{root}/kept/{day}")
+
+        table.apply(str(day), delta, merge, before_commit=publish)
     return clients.keep_qualified_clients(table.current())
 
 
+def _count_new_files(spark: SparkSession, folder: str, table: SnapshotTable, count: Callable[[DataFrame], DataFrame], merge: Merge,
+                     max_batches: int | None = None, before_commit: Callable[[str], None] | None = None) -> DataFrame:
+    """Count the files that no committed batch has counted, one arrival day per batch, and merge them in.
+
+    A file lands as a whole, so its name tells whether it is done, also when it
+    lands later on a day that has a batch already.  The filter on ``ingest_ts``, a
+    plain column, reaches the Parquet scan.
+    """
+    lines = tables.access_lines(spark, folder)
+    landed = lines.select("file_name", "ingest_ts").distinct().join(table.applied_files(), "file_name", "left_anti")
+    days = [r[0] for r in landed.select(F.to_date("ingest_ts").alias("d")).distinct().orderBy("d").collect()]
+    for day in days[:max_batches]:
+        start = F.lit(day).cast("timestamp_ntz")
+        today = (F.col("ingest_ts") >= start) & (F.col("ingest_ts") < start + F.expr("INTERVAL 1 DAY"))
+        files = landed.where(today).select("file_name").distinct()
+        batch = lines.where(today).join(files, "file_name", "left_semi")
+        table.apply(f"{day} {len(table.applied())}", count(batch), merge, before_commit=before_commit, files=files)
+    return table.current()
+
+
 DAY_TOTALS = "log_day date, client_id string, keyword string, n_records bigint"
 
 
@@ -151,17 +190,12 @@ def arrival_batched_daily_counts(spark: SparkSession, folder: str, state: str |
 
     A late file lands in a later batch but updates the log day it belongs to.
     """
-    recs = (job_records(spark, folder, FREQ, keep=("file_name", "ingest_ts"))
-            .withColumn("log_day", log_day("file_name"))
-            .withColumn("arrival_day", F.to_date("ingest_ts")))
-    batches = _stage_by(clients.keyword_counts(recs, FREQ, by=("arrival_day", "log_day", "client_id")),
-                        spark, "arrival_batched_daily_counts-batches", "arrival_day")
+    def count(lines: DataFrame) -> DataFrame:
+        recs = job_records(spark, folder, FREQ, keep=("file_name",), lines=lines).withColumn("log_day", log_day("file_name"))
+        return clients.keyword_counts(recs, FREQ, by=("log_day", "client_id"))
+
     table = SnapshotTable(spark, state or new_folder(spark, "arrival_batched_daily_counts"), DAY_TOTALS)
-    merge = add_counts(("log_day", "client_id", "keyword"))
-    for day in _batch_keys(batches, "arrival_day"):
-        delta = batches.where(F.col("arrival_day") == F.lit(day)).select("log_day", "client_id", "keyword", "n_records")
-        table.apply(str(day), delta, merge)
-    return table.current()
+    return _count_new_files(spark, folder, table, count, add_counts(("log_day", "client_id", "keyword")))
 
 
 COUNT_TOTALS = "client_id string, keyword string, n_records bigint"
@@ -172,27 +206,11 @@ def restartable_keyword_frequency(spark: SparkSession, folder: str, state: str |
                                   before_commit: Callable[[str], None] | None = None) -> DataFrame:
     """The frequency job over landed files in arrival order, one arrival day per batch.
 
-    Progress and totals commit together: a batch is done once it is in the
-    table's log, and a restart resumes with the first batch not in the log.
-    ``max_batches`` stops after that many batches of this call, and
-    ``before_commit`` runs between writing a snapshot and committing it (a
-    stop there leaves the batch to be redone).  Each batch filters the lines
-    on ``ingest_ts``, a plain column, so the filter reaches the Parquet scan.
+    Totals and the names of the files in them commit together, and a restart takes
+    the files that are not among them.  ``max_batches`` stops after that many
+    batches of this call, and ``before_commit`` runs between writing a snapshot and
+    committing it (a stop there leaves the batch to be redone).
     """
-    lines = tables.access_lines(spark, folder)
     table = SnapshotTable(spark, state or new_folder(spark, "restartable_keyword_frequency"), COUNT_TOTALS)
-    done = set(table.applied())
-    days = [r[0] for r in lines.select(F.to_date("ingest_ts").alias("d")).distinct().orderBy("d").collect()]
-    merge = add_counts(("client_id", "keyword"))
-    ran = 0
-    for day in days:
-        if str(day) in done:
-            continue
-        if max_batches is not None and ran >= max_batches:
-            break
-        start = F.lit(day).cast("timestamp_ntz")
-        batch = lines.where((F.col("ingest_ts") >= start) & (F.col("ingest_ts") < start + F.expr("INTERVAL 1 DAY")))
-        delta = clients.keyword_counts(job_records(spark, folder, FREQ, lines=batch), FREQ)
-        table.apply(str(day), delta, merge, before_commit=before_commit)
-        ran += 1
-    return table.current()
+    return _count_new_files(spark, folder, table, lambda lines: clients.keyword_counts(job_records(spark, folder, FREQ, lines=lines), FREQ),
+                            add_counts(("client_id", "keyword")), max_batches, before_commit)

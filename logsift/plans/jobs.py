@@ -26,8 +26,10 @@ from logsift.functions import (
     hit,
     log_day,
 )
+from logsift.functions.patterns import VALID_SECOND_FIELD_PATTERN
 from logsift.operators import clients, keywords, records
-from logsift.operators.keyword_lists import load_keyword_lists
+from logsift.operators.keyword_lists import keyword_pieces, usable_pieces
+from logsift.operators.keyword_table import label_records
 from logsift.plans.workspace import new_folder
 from logsift.sources import tables, text_io
 
@@ -70,6 +72,7 @@ def keyword_frequency(spark: SparkSession, folder: str, kws: Sequence[str] = FRE
     the aggregated rows for the ordered text output.  Malformed records are
     skipped.  Returns the written result, parsed back.
     """
+    kws = keyword_pieces("frequency", kws)
     counts = clients.keyword_counts(job_records(spark, folder, kws), kws)
     out = output or new_folder(spark, "keyword_frequency")
     text_io.write_keyword_counts(counts, out)
@@ -83,6 +86,7 @@ def find_and_exclude(spark: SparkSession, folder: str, include: Sequence[str] =
     The veto is global: the aggregation buffer carries a boolean OR, so partial
     aggregation can never lose it, whatever the file layout.
     """
+    include, exclude = keyword_pieces("include", include), keyword_pieces("exclude", exclude)
     recs = job_records(spark, folder, [*include, *exclude])
     kept = clients.keep_qualified_clients(clients.summarize_clients(recs, include, exclude))
     out = output or new_folder(spark, "find_and_exclude")
@@ -105,6 +109,7 @@ def _strict(run, spark: SparkSession, name: str):
 def keyword_frequency_strict(spark: SparkSession, folder: str, kws: Sequence[str] = FREQ,
                              output: str | None = None) -> DataFrame:
     """The frequency job that fails, writing nothing, on a malformed matching record."""
+    kws = keyword_pieces("frequency", kws)
     def run():
         counts = clients.keyword_counts(job_records(spark, folder, kws, strict=True), kws)
         staged = _stage(counts, spark, "keyword_frequency_strict-counts")
@@ -117,6 +122,7 @@ def keyword_frequency_strict(spark: SparkSession, folder: str, kws: Sequence[str
 def find_and_exclude_strict(spark: SparkSession, folder: str, include: Sequence[str] = INC,
                             exclude: Sequence[str] = EXC, output: str | None = None) -> DataFrame:
     """The exclusion job that fails, writing nothing, on a malformed record hitting either list."""
+    include, exclude = keyword_pieces("include", include), keyword_pieces("exclude", exclude)
     def run():
         recs = job_records(spark, folder, [*include, *exclude], strict=True)
         kept = clients.keep_qualified_clients(clients.summarize_clients(recs, include, exclude))
@@ -129,47 +135,65 @@ def find_and_exclude_strict(spark: SparkSession, folder: str, include: Sequence[
 
 # ------------------------------------------------------- keyword lists as data
 
-def keyword_frequency_by_list(spark: SparkSession, folder: str) -> DataFrame:
-    """The frequency count for every named list in ``keyword_lists``, in one scan.
+def _client_records(spark: SparkSession, folder: str) -> DataFrame:
+    """client_id and lower-cased text of every visible record with a valid client id."""
+    lines = records.visible_lines(tables.access_lines(spark, folder)).select("line")
+    found = records.explode_records(lines)
+    client = F.regexp_extract("record", VALID_SECOND_FIELD_PATTERN, 1)
+    return found.where(F.col("record").rlike(VALID_SECOND_FIELD_PATTERN)).select(client.alias("client_id"), "record_lc")
+
+
+def _frequency_by_pieces(spark: SparkSession, folder: str, pieces: DataFrame) -> DataFrame:
+    """Records per list, client and keyword; each keyword counts as often as its list holds it."""
+    pieces = pieces.where("role = 'frequency'")
+    labelled = label_records(_client_records(spark, folder), pieces.select("keyword", F.col("keyword").alias("label")))
+    counts = labelled.groupBy("client_id", F.col("label").alias("keyword")).agg(F.count("*").alias("n"))
+    return counts.join(pieces, "keyword").select(
+        "list_name", "client_id", "keyword", (F.col("n") * F.col("n_times")).alias("n_records"))
+
+
+def _exclusion_by_pieces(spark: SparkSession, folder: str, pieces: DataFrame) -> DataFrame:
+    """The exclusion per list: a record counts and vetoes once, however many keywords it contains."""
+    pieces = pieces.where("role in ('include', 'exclude')")
+    labelled = label_records(_client_records(spark, folder), pieces.select("keyword", F.concat_ws(" ", "role", "list_name").alias("label")))
+    is_include = F.col("label").startswith("include ")
+    summary = labelled.groupBy(F.substring("label", 9, 1 << 30).alias("list_name"), "client_id").agg(
+        F.count_if(is_include).alias("n_records"), F.bool_or(~is_include).alias("is_vetoed"))
+    return clients.keep_qualified_clients(summary, by=("list_name",))
 
-    Records are tested once against the union of all lists' keywords; each
-    list's counts are then read off the shared per-client counters, times how
-    often the keyword occurs in that list.
-    """
-    lists = load_keyword_lists(tables.keyword_lists(spark, folder))
-    union = distinct_in_order([k for kl in lists for k in kl.frequency])
-    if not union:
-        return spark.createDataFrame([], "list_name string, client_id string, keyword string, n_records bigint")
-    wide, kws = clients.wide_keyword_counts(job_records(spark, folder, union), union)
-    col_of = {k: F.col(f"_n{i}") for i, k in enumerate(kws)}
-    cells = [((kl.name, k), col_of[k] * kl.frequency.count(k))
-             for kl in lists for k in distinct_in_order(kl.frequency)]
-    return clients.unpivot_counts(wide, ("client_id",), cells, ("list_name", "keyword")).select(
-        "list_name", "client_id", "keyword", "n_records")
+
+def _catalog_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The keyword table as one list; its entries are identified by keyword_id."""
+    catalog = tables.read_table(spark, folder, "keyword_catalog")
+    return usable_pieces(catalog.select(F.lit("catalog").alias("list_name"), "role", F.col("keyword_id").alias("position"), "keyword"))
+
+
+def keyword_frequency_by_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The frequency count for every named list in ``keyword_lists``, in one scan."""
+    return _frequency_by_pieces(spark, folder, usable_pieces(tables.keyword_lists(spark, folder)))
 
 
 def find_and_exclude_by_list(spark: SparkSession, folder: str) -> DataFrame:
     """The exclusion job for every named list in ``keyword_lists``, in one scan.
 
-    Each record gets an (include, veto) flag pair per list; pairs with a flag
-    set are aggregated per (list, client) with the same veto-safe aggregate as
-    the single-list job.  A list without include keywords yields no rows.
+    A list without include keywords yields no rows.
     """
-    lists = load_keyword_lists(tables.keyword_lists(spark, folder))
-    union = distinct_in_order([k for kl in lists for k in (*kl.include, *kl.exclude)])
-    if not union:
-        return spark.createDataFrame([], "list_name string, client_id string, n_records bigint")
-    recs = job_records(spark, folder, union)
-    flags = F.array(*[
-        F.struct(F.lit(kl.name).alias("list_name"),
-                 any_hit("record_lc", kl.include).alias("inc"),
-                 any_hit("record_lc", kl.exclude).alias("exc"))
-        for kl in lists
-    ])
-    per_list = recs.select("client_id", F.inline(flags)).where(F.col("inc") | F.col("exc"))
-    summary = per_list.groupBy("list_name", "client_id").agg(
-        F.count_if("inc").alias("n_records"), F.bool_or("exc").alias("is_vetoed"))
-    return clients.keep_qualified_clients(summary, by=("list_name",))
+    return _exclusion_by_pieces(spark, folder, usable_pieces(tables.keyword_lists(spark, folder)))
+
+
+def keyword_frequency_by_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The frequency count with all 'frequency' keywords of a table of thousands."""
+    return _frequency_by_pieces(spark, folder, _catalog_pieces(spark, folder)).drop("list_name")
+
+
+def find_and_exclude_by_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The exclusion job with all include and exclude keywords of a table of thousands."""
+    return _exclusion_by_pieces(spark, folder, _catalog_pieces(spark, folder)).drop("list_name")
+
+
+def scan_text_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of raw log files kept byte for byte in ``raw_logs``."""
+    return text_io.lines_of_files(tables.read_table(spark, folder, "raw_logs"))
 
 
 # ------------------------------------------------- steps, exposed on their own
@@ -310,13 +334,13 @@ def write_client_counts(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicate_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """One row per (file_name, byte_offset), all files, stored as a table.
 
-    Rows sharing a key are exact copies, so any one is kept; duplicates within
-    a task are dropped before the shuffle.
+    Rows sharing a key are copies in every column, so distinct() finds them with
+    a hash aggregate and drops those within a task before the shuffle.
     """
     out = output or new_folder(spark, "deduplicate_lines")
     (tables.access_lines(spark, folder)
      .select("file_name", "byte_offset", "line", "ingest_ts")
-     .dropDuplicates(["file_name", "byte_offset"])
+     .distinct()
      .write.parquet(out))
     return spark.read.parquet(out)
 
@@ -333,6 +357,7 @@ def _distinct_hits(recs: DataFrame, flags: dict[str, object]) -> DataFrame:
 
 def keyword_frequency_deduplicated(spark: SparkSession, folder: str, kws: Sequence[str] = FREQ) -> DataFrame:
     """The frequency job counting each landed line once."""
+    kws = keyword_pieces("frequency", kws)
     distinct_kws = distinct_in_order(kws)
     recs = job_records(spark, folder, kws, keep=("file_name", "byte_offset"))
     hits = _distinct_hits(recs, {f"_h{i}": hit("record_lc", k) for i, k in enumerate(distinct_kws)})
@@ -344,6 +369,7 @@ def keyword_frequency_deduplicated(spark: SparkSession, folder: str, kws: Sequen
 def find_and_exclude_deduplicated(spark: SparkSession, folder: str, include: Sequence[str] = INC,
                                   exclude: Sequence[str] = EXC) -> DataFrame:
     """The exclusion job counting each landed line once."""
+    include, exclude = keyword_pieces("include", include), keyword_pieces("exclude", exclude)
     recs = job_records(spark, folder, [*include, *exclude], keep=("file_name", "byte_offset"))
     hits = _distinct_hits(recs, {"inc": any_hit("record_lc", include), "exc": any_hit("record_lc", exclude)})
     summary = hits.groupBy("client_id").agg(F.count_if("inc").alias("n_records"), F.bool_or("exc").alias("is_vetoed"))
@@ -370,6 +396,7 @@ def find_and_exclude_window(spark: SparkSession, folder: str, days: int = 7) ->
 def keyword_frequency_text(spark: SparkSession, input_path: str, output: str,
                            kws: Sequence[str] = FREQ, strict: bool = False) -> None:
     """The frequency job from raw text logs (a file, folder or glob) to a new text folder."""
+    kws = keyword_pieces("frequency", kws)
     def run():
         lines = text_io.scan_text_logs(spark, input_path)
         counts = clients.keyword_counts(records.keyword_records(lines, kws, fail_on_malformed=strict), kws)
@@ -382,6 +409,7 @@ def keyword_frequency_text(spark: SparkSession, input_path: str, output: str,
 def find_and_exclude_text(spark: SparkSession, input_path: str, output: str, include: Sequence[str] = INC,
                           exclude: Sequence[str] = EXC, strict: bool = False) -> None:
     """The exclusion job from raw text logs (a file, folder or glob) to a new text folder."""
+    include, exclude = keyword_pieces("include", include), keyword_pieces("exclude", exclude)
     def run():
         lines = text_io.scan_text_logs(spark, input_path)
         recs = records.keyword_records(lines, [*include, *exclude], fail_on_malformed=strict)

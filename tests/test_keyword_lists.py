@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from logsift.operators.keyword_lists import load_keyword_lists, unmatchable_keywords
+from rows import lines_frame
+
+from logsift.operators.keyword_lists import keyword_pieces, unmatchable_keywords, usable_pieces
+from logsift.operators.keyword_table import label_records
+from logsift.plans import jobs
 
 SCHEMA = "list_name string, role string, position int, keyword string"
 
@@ -14,13 +18,28 @@ def test_split_rules_and_reasons(spark):
         ("l", "include", 2, "hotel"), ("l", "exclude", 1, "ctrip\n"), ("m", "include", 1, None),
     ]
     df = spark.createDataFrame(rows, SCHEMA)
-    lists = {kl.name: kl for kl in load_keyword_lists(df)}
-    assert lists["l"].frequency == ["qunar", "elong", "a b", "Ly"]
-    assert lists["l"].include == ["tuniu", "ly", "hotel"]
-    assert lists["l"].exclude == ["ctrip"]
-    assert lists["m"].include == []
+    pieces = {(r.list_name, r.role, r.keyword): r.n_times for r in usable_pieces(df).collect()}
+    assert pieces == {("l", "frequency", "qunar"): 1, ("l", "frequency", "elong"): 1, ("l", "frequency", "a b"): 1,
+                      ("l", "frequency", "Ly"): 1, ("l", "include", "tuniu"): 1, ("l", "include", "ly"): 1,
+                      ("l", "include", "hotel"): 1, ("l", "exclude", "ctrip"): 1}
     reasons = sorted((r.position, r.role, r.keyword, r.reason) for r in unmatchable_keywords(df).collect())
     assert reasons == [
         (1, "exclude", "", "empty"), (1, "include", None, "empty"), (2, "frequency", "a b", "whitespace"),
         (3, "frequency", "", "empty"), (4, "frequency", None, "empty"), (5, "frequency", "Ly", "case"),
     ]
+
+
+def test_arguments_follow_the_rule_of_rows(spark, scratch):
+    assert keyword_pieces("include", ["a b", "", "c\nd"]) == ["a", "b", "c", "d"]
+    assert keyword_pieces("exclude", ["a b", "", "c\nd"]) == ["a b", "c", "d"]
+    lines_frame(spark, ["x|" + "A" * 32 + "|qunar"]).write.parquet(f"{scratch}/access_lines.parquet")
+    assert [r.keyword for r in jobs.keyword_frequency(spark, scratch, kws=["", "qunar\nelong"]).collect()] == ["qunar"]
+    kept = jobs.find_and_exclude(spark, scratch, include=["tuniu qunar"], exclude=[""]).collect()
+    assert [tuple(r) for r in kept] == [("A" * 32, 1)]
+
+
+def test_more_keywords_than_a_block(spark):
+    records = spark.createDataFrame([("A", "x|qunar.com/family"), ("A", "ly"), ("B", "none")], "client_id string, record_lc string")
+    terms = [(f"k{i}-", "many") for i in range(12_000)] + [("ly", "ly"), ("family", "ly"), ("qunar", "site"), ("", "all"), (None, "all")]
+    found = label_records(records, spark.createDataFrame(terms, "keyword string, label string"), block=5000)
+    assert sorted(map(tuple, found.collect())) == [("A", "ly"), ("A", "ly"), ("A", "site")]

@@ -6,7 +6,9 @@ import os
 
 import pytest
 from compare import diff, normalize
+from pyspark.sql import functions as F
 
+from logsift.operators.estimates import sample_rows
 from logsift.plans import incremental, jobs
 
 
@@ -46,3 +48,27 @@ def test_reapplying_days_adds_nothing(spark, sf001, scratch):
     first = normalize(incremental.daily_frequency_merge(spark, sf001, state=state).collect())
     again = normalize(incremental.daily_frequency_merge(spark, sf001, state=state).collect())
     assert not diff(first, again)
+
+
+def test_files_landing_later_on_a_counted_day(spark, sf001, scratch):
+    lines = spark.read.parquet(f"{sf001}/access_lines.parquet")
+    early = F.pmod(F.xxhash64("file_name"), F.lit(2)) == 0
+    lines.where(early).write.parquet(f"{scratch}/half/access_lines.parquet")
+    for job, whole in ((incremental.restartable_keyword_frequency, jobs.keyword_frequency),
+                       (incremental.arrival_batched_daily_counts, jobs.keyword_frequency_by_day)):
+        state = f"{scratch}/{job.__name__}"
+        job(spark, f"{scratch}/half", state=state)
+        assert not diff(normalize(job(spark, sf001, state=state).collect()), normalize(whole(spark, sf001).collect()))
+
+
+def test_sample_does_not_depend_on_tasks(spark, sf001):
+    def sample() -> list:
+        rows = sample_rows(spark.read.parquet(f"{sf001}/access_lines.parquet"), 0.05, 7)
+        return sorted(rows.select("file_name", "byte_offset").collect())
+
+    before, whole = spark.conf.get("spark.sql.files.maxPartitionBytes"), sample()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50k")
+    try:
+        assert whole and sample() == whole
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

@@ -77,3 +77,12 @@ def test_jobs_from_text_to_text(spark, scratch):
     with pytest.raises(jobs.MalformedRecordError, match="only"):
         jobs.keyword_frequency_text(spark, logs, os.path.join(scratch, "strict"), strict=True)
     assert not os.path.exists(os.path.join(scratch, "strict"))
+
+
+def test_lines_of_files_kept_as_rows(spark):
+    # Made-up files; \xe9 alone is not valid UTF-8.
+    rows = [("c/2024-05-01/a.log", b"one\r\ntwo\rthr\xe9e\n\nlast"), ("c/2024-05-01/b.gz", gzip.compress(b"x\n") + gzip.compress(b"y\n")),
+            ("c/2024-05-01/_hidden", b"no\n"), ("c/2024-05-01/empty", b""), ("c/2024-05-01/none", None)]
+    found = text_io.lines_of_files(spark.createDataFrame(rows, "file_name string, content binary")).collect()
+    assert sorted((r.file_name[-5:], r.line) for r in found) == sorted(
+        [("a.log", x) for x in ("one", "two", "thr\ufffde", "", "last")] + [("/b.gz", "x"), ("/b.gz", "y")])
