@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLE_NAMES = ("access_lines", "log_files", "keyword_lists", "earlier_counts")
+TABLE_NAMES = ("access_lines", "log_files", "keyword_lists", "earlier_counts", "keyword_catalog", "raw_logs")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,4 +33,4 @@ def keyword_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 def earlier_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Text output lines of earlier frequency runs: run_name, part_file, line."""
-    return read_table(spark, folder, "earlier_counts")
+    return read_table(spark, folder, "earlier_counts", "keyword_catalog", "raw_logs")
