@@ -103,7 +103,8 @@ def _train(docs: DataFrame, doc_id: str, text: str, encode: Callable, kind: type
     """A dictionary for the id arrays; empty if the sample is too small to train one."""
     rows = (docs.where(F.length(text).between(1, SAMPLE_CHARS)).select(doc_id, F.col(text).alias("text"))
             .orderBy(F.xxhash64(doc_id), doc_id).limit(sample).collect())
-    samples = [ids.astype(kind).tobytes() for ids in encode(pa.array([r["text"] for r in rows], pa.string()))]
+    texts = pa.record_batch({"text": pa.array([r["text"] for r in rows], pa.string())})
+    samples = [ids.astype(kind).tobytes() for part in slices(texts, "text") for ids in encode(part.column("text"))]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:
