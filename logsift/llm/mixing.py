@@ -17,7 +17,7 @@ from logsift.llm.shared import documents
 #: Expected copies are summed in whole numbers of this fraction, so that sums are exact.
 UNIT = 1 << 24
 #: About so many documents of a source stand in one stretch of its row.
-STRETCH = 50_000
+STRETCH = 10_000
 
 
 def n_words(text: Column) -> Column:
