@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from logsift.llm.shared import documents, staged
 
-#: Values enciphered anew that each task may hold; more are joined to their documents.
+#: Values enciphered anew that each task may hold; with more, the job stops and says so.
 MOST_EXCEPTIONS = 500_000
 
 _TITLES = ("Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Herrn|Monsieur|Madame|Mme|Señor|Señora|Sr|Sra|"
