@@ -21,20 +21,24 @@ from __future__ import annotations
 
 import hashlib
 import os
+import pickle
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import cached_property
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from logsift.llm.shared import documents
 from logsift.llm.words import WHITE_SPACE, find_words, slices
 from logsift.plans.workspace import new_folder
 
-#: Documents whose ids train the dictionary, the longest text among them, and the dictionary's size.
+#: About how many documents' ids train the dictionary, the longest text among them, and the dictionary's size.
 SAMPLE_DOCUMENTS = 2000
 SAMPLE_CHARS = 20_000
 DICTIONARY_BYTES = 64 << 10
@@ -51,15 +55,21 @@ class WordEncoder:
     """Encodes texts with a tokenizer that splits at white space and drops it.
 
     Such a tokenizer gives a word the same ids wherever it stands, so each different
-    word is encoded once and its ids are copied to all its places.
+    word is encoded once and its ids are copied to all its places.  It takes the
+    text of the tokenizer's file, and builds the tokenizer where it meets a new word.
     """
 
-    def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+    def __init__(self, definition: str):
+        self.definition = definition
         self.forget()
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_str(self.definition)
+
+    def __getstate__(self) -> dict:
+        return {k: v for k, v in self.__dict__.items() if k != "tokenizer"}
+
     def forget(self) -> None:
         self.keys, self.starts = np.empty(0, np.uint64), np.empty(0, np.int64)
         self.counts, self.ids = np.empty(0, np.int64), np.empty(0, np.uint32)
@@ -92,23 +102,34 @@ class WordEncoder:
         return np.split(ids, np.concatenate([[0], ends])[words.first[1:-1]])
 
 
-def _encoder(tokenizer_file: str, end_id: int) -> Callable[[pa.Array], list[np.ndarray]]:
-    """Encodes texts and appends the end id; sent to tasks with the words it has met so far."""
-    encoder = WordEncoder(tokenizer_file)
+def _with_end(encoder: WordEncoder, texts: pa.Array, end_id: int) -> list[np.ndarray]:
     end = np.array([end_id], np.uint32)
-    return lambda texts: [np.concatenate([ids, end]) for ids in encoder.encode(texts)]
+    return [np.concatenate([ids, end]) for ids in encoder.encode(texts)]
 
 
-def _train(docs: DataFrame, doc_id: str, text: str, encode: Callable, kind: type, sample: int) -> bytes:
-    """A dictionary for the id arrays; empty if the sample is too small to train one."""
-    rows = (docs.where(F.length(text).between(1, SAMPLE_CHARS)).select(doc_id, F.col(text).alias("text"))
-            .orderBy(F.xxhash64(doc_id), doc_id).limit(sample).collect())
-    texts = pa.record_batch({"text": pa.array([r["text"] for r in rows], pa.string())})
-    samples = [ids.astype(kind).tobytes() for part in slices(texts, "text") for ids in encode(part.column("text"))]
-    try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
-    except zstandard.ZstdError:
-        return b""
+def _train(docs: DataFrame, encoder: WordEncoder, end_id: int, sample: int) -> tuple[bytes, int]:
+    """A dictionary for the id arrays, and the bytes of an id; the encoder learns the words met.
+
+    The dictionary is empty if there is too little to train one.  One task does
+    this, as the sample doesn't grow with the documents.
+    """
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        width = 2 if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
+        samples = [ids.astype(f"<u{width}").tobytes() for whole in batches for part in slices(whole, "text")
+                   for ids in _with_end(encoder, part.column("text"), end_id)]
+        try:
+            shared = zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
+        except zstandard.ZstdError:
+            shared = b""
+        words = pickle.dumps((encoder.keys, encoder.starts, encoder.counts, encoder.ids))
+        yield pa.RecordBatch.from_pylist([{"shared": shared, "words": words, "width": width}])
+
+    some = docs.sample(min(1.0, sample / max(docs.count(), 1)), seed=1).where(F.length("text").between(1, SAMPLE_CHARS)).select("text")
+    # With one more text, an empty one, there is a task even if no document is chosen.
+    one = docs.sparkSession.range(1).select(F.lit("").alias("text"))
+    found = some.union(one).repartition(1).mapInArrow(train, "shared binary, words binary, width long").first()
+    encoder.keys, encoder.starts, encoder.counts, encoder.ids = pickle.loads(found["words"])
+    return bytes(found["shared"]), found["width"]
 
 
 def write_archive(docs: DataFrame, path: str, tokenizer_file: str, *, end_id: int, doc_id: str = "doc_id",
@@ -117,15 +138,13 @@ def write_archive(docs: DataFrame, path: str, tokenizer_file: str, *, end_id: in
 
     Documents follow each other by ascending id, repeated ids next to each other in
     any order.  A null or empty text has the end id only; rows without an id come
-    first.  The dictionary is trained on `sample` documents, chosen by the hash of
-    their ids among those of at most SAMPLE_CHARS characters.
+    first.  The dictionary is trained on about `sample` documents, without those of
+    more than SAMPLE_CHARS characters.
     """
-    from tokenizers import Tokenizer
-
     spark = docs.sparkSession
-    kind = np.uint16 if max(Tokenizer.from_file(tokenizer_file).get_vocab_size(), end_id + 1) <= 1 << 16 else np.uint32
-    encode = _encoder(tokenizer_file, end_id)
-    shared = _train(docs, f"`{doc_id}`", f"`{text}`", encode, kind, sample)
+    docs = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text"))
+    encoder = WordEncoder(Path(tokenizer_file).read_text("utf-8"))
+    shared, width = _train(docs, encoder, end_id, sample)
     name = hashlib.sha256(shared).hexdigest()
     spark.createDataFrame([(name, bytearray(shared))], "hash string, data binary").write.parquet(f"{path}/dictionary")
 
@@ -142,13 +161,13 @@ def write_archive(docs: DataFrame, path: str, tokenizer_file: str, *, end_id: in
 
         def close() -> pa.RecordBatch:
             return pa.RecordBatch.from_pylist([{"part": part, "block": block, "dictionary": name, "index": index,
-                                                "width": kind().itemsize, "data": b"".join(data)}], schema)
+                                                "width": width, "data": b"".join(data)}], schema)
 
         for whole in batches:
             for batch in slices(whole, "text"):
                 part = batch.column("part")[0].as_py()
-                for own, ids in zip(batch.column("doc_id").to_pylist(), encode(batch.column("text")), strict=True):
-                    frame = frames.compress(ids.astype(kind).tobytes())
+                for own, ids in zip(batch.column("doc_id").to_pylist(), _with_end(encoder, batch.column("text"), end_id), strict=True):
+                    frame = frames.compress(ids.astype(f"<u{width}").tobytes())
                     index.append({"doc_id": own, "offset": size, "length": len(frame), "n_tokens": len(ids), "start": start})
                     data.append(frame)
                     start, size = start + len(ids), size + len(frame)
@@ -159,8 +178,7 @@ def write_archive(docs: DataFrame, path: str, tokenizer_file: str, *, end_id: in
             yield close()
 
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text"))
-     .repartitionByRange(n, "doc_id").sortWithinPartitions("doc_id")
+    (docs.repartitionByRange(n, "doc_id").sortWithinPartitions("doc_id")
      .select(F.spark_partition_id().alias("part"), "doc_id", "text")
      .mapInArrow(pack, _BLOCKS).write.parquet(f"{path}/blocks"))
 
