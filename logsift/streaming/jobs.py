@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,12 +31,17 @@ EXC = EXCLUDE_KEYWORDS
 
 
 def arrival_time(lines: DataFrame) -> DataFrame:
-    """Add ``arrived``: ingest_ts as a session-time-zone TIMESTAMP, the type watermarks need.
+    """Add ``arrived``: ingest_ts as a TIMESTAMP, the type watermarks need.
 
-    ``ingest_ts`` has no time zone; run streaming sessions in UTC so that the
-    conversion is exact and hour windows fall on whole hours of ingest_ts.
+    ``ingest_ts`` has no time zone and is read as UTC, whatever the session's zone,
+    so windows begin on whole hours of ingest_ts.
     """
-    return lines.withColumn("arrived", F.col("ingest_ts").cast("timestamp"))
+    return lines.withColumn("arrived", F.to_timestamp(F.concat(F.col("ingest_ts").cast("string"), F.lit("Z"))))
+
+
+def _without_zone(time: str) -> Column:
+    """The UTC clock time of a TIMESTAMP with whole seconds, the way back from ``arrived``."""
+    return F.expr(f"TIMESTAMP_NTZ'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, unix_seconds({time}))")
 
 
 def read_landed_lines(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
@@ -114,11 +119,12 @@ def read_daily_keyword_counts(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def windowed_keyword_hits_stream(lines: DataFrame, sink: str, checkpoint: str, length: str,
-                                 slide: str | None = None, delay: str = "6 hours") -> StreamingQuery:
+                                 slide: str | None = None, delay: str = "2 days") -> StreamingQuery:
     """Keyword hits per arrival window of ingest_ts (tumbling, or sliding by ``slide``).
 
-    The watermark drops the state of windows that end more than ``delay``
-    before the latest arrival seen.
+    Windows that end more than ``delay`` before the latest arrival seen are final:
+    their state is dropped, and so are lines that come for them.  Files must
+    therefore be read in arrival order, give or take ``delay``.
     """
     timed = arrival_time(lines).withWatermark("arrived", delay)
     recs = records.keyword_records(timed, FREQ, keep=("arrived",))
@@ -126,7 +132,7 @@ def windowed_keyword_hits_stream(lines: DataFrame, sink: str, checkpoint: str, l
     # Grouping by the window itself keeps the watermark on the key, so state
     # of finished windows is evicted.
     counts = clients.keyword_counts(recs.withColumn("window", win), FREQ, by=("window",))
-    out = counts.select(F.col("window.start").cast("timestamp_ntz").alias("window_start"), "keyword", "n_records")
+    out = counts.select(_without_zone("window.start").alias("window_start"), "keyword", "n_records")
     return _start_changes(out, sink, checkpoint, f"keyword_hits_{length}_{slide}".replace(" ", ""))
 
 
@@ -144,11 +150,13 @@ def malformed_quarantine_stream(lines: DataFrame, sink: str, checkpoint: str) ->
             .option("checkpointLocation", checkpoint).queryName("malformed_quarantine_stream").start())
 
 
-def deduplicate_lines_stream(lines: DataFrame, sink: str, checkpoint: str, delay: str = "1 day") -> StreamingQuery:
+def deduplicate_lines_stream(lines: DataFrame, sink: str, checkpoint: str, delay: str = "2 days") -> StreamingQuery:
     """Pass each (file_name, byte_offset) on once, to a Parquet table.
 
     Copies of a line share its ingest_ts, so the key includes it and the
-    watermark bounds the state to keys seen within ``delay``.
+    watermark bounds the state to keys seen within ``delay``.  Lines that come
+    later than that after newer ones are dropped, so files must be read in arrival
+    order, give or take ``delay``.
     """
     unique = (arrival_time(lines.select("file_name", "byte_offset", "line", "ingest_ts"))
               .withWatermark("arrived", delay)
