@@ -103,8 +103,9 @@ def add_counts(keys: Sequence[str], extra: Sequence = ()) -> Merge:
 
 def _stage_by(df: DataFrame, spark: SparkSession, name: str, part: str) -> DataFrame:
     path = new_folder(spark, name)
-    df.write.partitionBy(part).parquet(path)
-    return spark.read.parquet(path)
+    # Rebalancing gives a day few files, and several writers if it is large.
+    df.hint("rebalance", part).write.partitionBy(part).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def _batch_keys(staged: DataFrame, part: str) -> list:
@@ -112,6 +113,12 @@ def _batch_keys(staged: DataFrame, part: str) -> list:
     return [r[0] for r in staged.select(part).distinct().orderBy(part).collect()]
 
 
+def _new_days(spark: SparkSession, folder: str, table: SnapshotTable) -> DataFrame:
+    """The lines of log days that the table doesn't hold yet, so that only those are parsed."""
+    lines, done = tables.access_lines(spark, folder), table.applied()
+    return lines.where(~log_day("file_name").cast("string").isin(done)) if done else lines
+
+
 # --------------------------------------------------------------------- jobs
 
 FREQ_TOTALS = "client_id string, keyword string, n_records bigint, last_day date"
@@ -123,10 +130,11 @@ def daily_frequency_merge(spark: SparkSession, folder: str, state: str | None =
     ``last_day`` is the latest day that contributed to a row.  Days already in
     the table's log are skipped, so re-running adds nothing.
     """
-    recs = job_records(spark, folder, FREQ, keep=("file_name",)).withColumn("log_day", log_day("file_name"))
+    table = SnapshotTable(spark, state or new_folder(spark, "daily_frequency_merge"), FREQ_TOTALS)
+    recs = (job_records(spark, folder, FREQ, keep=("file_name",), lines=_new_days(spark, folder, table))
+            .withColumn("log_day", log_day("file_name")))
     daily = _stage_by(clients.keyword_counts(recs, FREQ, by=("log_day", "client_id")),
                       spark, "daily_frequency_merge-days", "log_day")
-    table = SnapshotTable(spark, state or new_folder(spark, "daily_frequency_merge"), FREQ_TOTALS)
     merge = add_counts(("client_id", "keyword"), extra=[F.max("last_day").alias("last_day")])
     for day in _batch_keys(daily, "log_day"):
         delta = daily.where(F.col("log_day") == F.lit(day)).select(
@@ -145,11 +153,12 @@ def incremental_exclusion(spark: SparkSession, folder: str, state: str | None =
     client kept earlier.  Each batch's kept list is published before the batch is committed,
     so a stop in between publishes it again instead of never.
     """
-    recs = job_records(spark, folder, [*INC, *EXC], keep=("file_name",)).withColumn("log_day", log_day("file_name"))
-    daily = _stage_by(clients.summarize_clients(recs, INC, EXC, by=("log_day",)),
-                      spark, "incremental_exclusion-days", "log_day")
     root = state or new_folder(spark, "incremental_exclusion")
     table = SnapshotTable(spark, f"{root}/state", EXCLUSION_STATE)
+    recs = (job_records(spark, folder, [*INC, *EXC], keep=("file_name",), lines=_new_days(spark, folder, table))
+            .withColumn("log_day", log_day("file_name")))
+    daily = _stage_by(clients.summarize_clients(recs, INC, EXC, by=("log_day",)),
+                      spark, "incremental_exclusion-days", "log_day")
     merge = add_counts(("client_id",), extra=[F.bool_or("is_vetoed").alias("is_vetoed")])
     for day in _batch_keys(daily, "log_day"):
         delta = daily.where(F.col("log_day") == F.lit(day)).select("client_id", "n_records", "is_vetoed")

@@ -50,6 +50,16 @@ def test_reapplying_days_adds_nothing(spark, sf001, scratch):
     assert not diff(first, again)
 
 
+def test_vetoes_of_later_days_reach_earlier_clients(spark, sf001, scratch):
+    lines = spark.read.parquet(f"{sf001}/access_lines.parquet")
+    lines.where("file_name not like '%/2024-05-14/%'").write.parquet(f"{scratch}/earlier/access_lines.parquet")
+    state = f"{scratch}/exclusion"
+    incremental.incremental_exclusion(spark, f"{scratch}/earlier", state=state)
+    for _ in range(2):  # the second time, no day is new
+        found = incremental.incremental_exclusion(spark, sf001, state=state)
+        assert not diff(normalize(found.collect()), normalize(jobs.find_and_exclude(spark, sf001).collect()))
+
+
 def test_files_landing_later_on_a_counted_day(spark, sf001, scratch):
     lines = spark.read.parquet(f"{sf001}/access_lines.parquet")
     early = F.pmod(F.xxhash64("file_name"), F.lit(2)) == 0
