@@ -294,7 +294,8 @@ def _subtrees(members: DataFrame, percent: int, most: int) -> DataFrame:
 
     A family's members are dealt to subtrees by size: sizes fall into steps so fine
     that only near steps can link, and a step with too many shingles is dealt on by
-    id.  A subtree thus never outgrows a task, however large the family.
+    id.  A subtree thus never outgrows a task, however large the family.  A family
+    that fits one task is one subtree, whatever the sizes in it.
     """
     step = F.floor(F.log("n_shingles") / F.log(F.lit(100 / percent))).cast("int")
     members = members.withColumn("step", step)
@@ -311,7 +312,7 @@ def _subtrees(members: DataFrame, percent: int, most: int) -> DataFrame:
     plan = small.unionByName(big.join(near, ["family", "step"]))
     rows = members.join(plan, ["family", "step"]).withColumn(
         "tile", F.when(F.col("tiles") == 0, 0).otherwise(F.pmod(F.xxhash64("rep"), F.greatest("tiles", F.lit(1)))).cast("int"))
-    mine = F.struct(F.col("step"), F.col("tile"))
+    mine = F.struct(F.when(F.col("tiles") == 0, 0).otherwise(F.col("step")).alias("step"), F.col("tile"))
     other = F.flatten(F.transform("near", lambda x: F.transform(
         F.sequence(F.lit(0), x["tiles"] - 1), lambda i: F.struct(x["step"].alias("step"), i.cast("int").alias("tile")))))
     walks = F.when(F.col("tiles") == 0, F.array(F.struct(mine.alias("low"), mine.alias("high")))).otherwise(

@@ -70,6 +70,15 @@ def test_large_family_in_several_subtrees(spark):
     agrees(similarity_join.join_similar(docs, size=3, percent=90, subtree=500), expected)
 
 
+@pytest.mark.parametrize("words, percent", [(69, 90), (94, 90), (268, 90), (71, 80), (266, 80)])
+def test_copy_with_a_word_more(spark, words, percent):
+    # Made-up near copies, whose sizes lie on two sides of a step.
+    text = " ".join(f"w{i}" for i in range(words))
+    rows = [(1, text), (2, f"{text} more")]
+    found = similarity_join.join_similar(spark.createDataFrame(rows, "doc_id long, text string"), size=3, percent=percent)
+    agrees(found, plain.components(rows, percent=percent))
+
+
 def test_languages_held_out(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     labels = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
