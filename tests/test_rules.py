@@ -10,6 +10,7 @@ from rows import ids, lines_frame
 
 from logsift.functions import EXCLUDE_KEYWORDS, FREQUENCY_KEYWORDS, INCLUDE_KEYWORDS
 from logsift.operators import clients, records
+from logsift.plans import reports
 
 K, I, E = FREQUENCY_KEYWORDS, INCLUDE_KEYWORDS, EXCLUDE_KEYWORDS
 
@@ -100,3 +101,11 @@ def test_large_counts_do_not_wrap(spark):
     counts = spark.createDataFrame([("a" * 32, "ly", 2147483647), ("a" * 32, "ly", 1)],
                                    "client_id string, keyword string, n_records bigint")
     assert clients.sum_counts(counts).first().n_records == 2147483648
+
+
+def test_earlier_counts_of_a_folder(spark, scratch):
+    # Made-up output of an earlier run: one good line, one broken one.
+    good = f"{'a' * 32} \t ctrip\t3"
+    lines = spark.createDataFrame([("run", "part-0", good), ("run", "part-0", "broken")], "run_name string, part_file string, line string")
+    lines.write.parquet(f"{scratch}/earlier_counts.parquet")
+    assert [r.line for r in reports.earlier_counts_quarantine(spark, scratch).collect()] == ["broken"]
