@@ -8,14 +8,17 @@ last letter, which carries gender in many languages, as does the title before it
 
 What is left to chance is checked over the whole corpus: a surrogate may be somebody's
 real value, or two formats may lead to one.  Such values are enciphered anew, with
-another number mixed into the key, until all are distinct and none is real.
+another number mixed into the key, until all are distinct and none is real.  As a short
+format may have no free surrogate left, they get longer after a few attempts.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import pandas as pd
 import pyarrow as pa
@@ -26,6 +29,8 @@ from logsift.llm.shared import documents, staged
 
 #: Values enciphered anew that each task may hold; with more, the job stops and says so.
 MOST_EXCEPTIONS = 500_000
+#: Attempts with surrogates of one length; the next ones are a character longer.
+ATTEMPTS_PER_LENGTH = 4
 
 _TITLES = ("Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Herrn|Monsieur|Madame|Mme|Señor|Señora|Sr|Sra|"
            "господин|госпожа|г-н|г-жа")
@@ -41,7 +46,8 @@ _FIND = re.compile("|".join(f"(?P<{kind}_>{pattern})" for kind, pattern in PATTE
 
 # Letters that take each other's place.
 _ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz")
-_NAME_ALPHABETS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αειουηω", "βγδζθκλμνξπρστφχψ")
+_NAME_ALPHABETS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "äöü", "áéíóú", "àèìòùâêîôû", "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "ъь",
+                   "αειουηω", "βγδζθκλμνξπρστφχψ", "άέίόύήώ")
 
 
 def find_personal(text: str) -> Iterator[tuple[int, int, str]]:
@@ -82,6 +88,23 @@ def _recoded(text: str, alphabets: tuple[str, ...], key: bytes, tweak: str) -> s
     return "".join(reversed(out))
 
 
+@cache
+def _related(letter: str) -> str:
+    """The letters like a small one among the 128 characters around it, which are of its script."""
+    first, kind = ord(letter) & ~127, unicodedata.category(letter)
+    return "".join(c for c in map(chr, range(first, first + 128))
+                   if c == letter or unicodedata.category(c) == kind and c.upper().lower() == c)
+
+
+def _renamed(part: str, key: bytes, tweak: str, longer: int) -> str:
+    """Another name for a part of one, with so many letters more."""
+    cased = part[-1].lower() != part[-1].upper()
+    body, end = (part[:-1], part[-1]) if cased else (part, "")
+    others = [_related(c) for c in body.lower() if c.isalpha() and not any(c in a for a in _NAME_ALPHABETS)]
+    more = next((c for c in body.lower() if any(c in a and len(a) > 1 for a in (*_NAME_ALPHABETS, *others))), "a")
+    return _recoded(body + more * longer, (*_NAME_ALPHABETS, *others), key, tweak) + end
+
+
 def _check_digit(digits: str) -> str:
     """The last digit of a card number that begins so."""
     doubled = [int(d) * (2 - i % 2) for i, d in enumerate(reversed(digits))]
@@ -90,12 +113,12 @@ def _check_digit(digits: str) -> str:
 
 def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
     """What stands for a value; attempt: another one each."""
-    tweak = f"{kind}:{attempt}"
+    tweak, longer = f"{kind}:{attempt}", attempt // ATTEMPTS_PER_LENGTH
     if kind == "email":  # under a domain that nobody can own
-        return _recoded(value.rpartition(".")[0], _ALPHABETS, key, tweak) + ".example"
+        return _recoded("a" * longer + value.rpartition(".")[0], _ALPHABETS, key, tweak) + ".example"
     if kind == "phone":  # the country stays
         country = re.match(r"\+\d{1,3}(?=\D)|\+\d", value)[0]
-        return country + _recoded(value[len(country):], _ALPHABETS, key, tweak)
+        return country + _recoded(value[len(country):] + "0" * longer, _ALPHABETS, key, tweak)
     if kind == "ip":
         number = int.from_bytes(bytes(map(int, value.split("."))))
         return ".".join(map(str, _enciphered(number, 1 << 32, key, tweak).to_bytes(4)))
@@ -106,7 +129,7 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
         body = value[0] + _recoded(value[1:-1], _ALPHABETS, key, tweak)
         return body + _check_digit(re.sub(r"\D", "", body))
     # Each part of a name by itself, so that the family name alone still fits.
-    return re.sub(r"[^ -]+", lambda m: _recoded(m[0][:-1], _NAME_ALPHABETS, key, tweak) + m[0][-1], value)
+    return re.sub(r"[^ -]+", lambda m: _renamed(m[0], key, tweak, longer), value)
 
 
 def _entities(docs: DataFrame) -> DataFrame:
@@ -146,8 +169,7 @@ def replace_personal(docs: DataFrame, key: bytes, *, keep: list[str], text: str
     Emails, phone numbers, IPv4 addresses, card numbers and names after a title are
     replaced.  The same key gives the same surrogates for the same corpus; keep it
     secret, as it also leads back.  A null text stays null; repeated rows come out
-    each.  A one-letter or otherwise too small format may have no free surrogate: such
-    values aren't matched as personal data.
+    each.
     """
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("doc"), F.col(f"`{text}`").alias("text"))
     exceptions = staged(_exceptions(_entities(rows), key), "exceptions")
