@@ -4,7 +4,9 @@ Each value is enciphered in its own format: digits become digits, letters letter
 separators stay, under a secret key.  So the same value gets the same surrogate in all
 documents (who is who stays clear), and different values of one format get different
 ones.  Vowels stay vowels in names, a name's script and capitals stay, and so does its
-last letter, which carries gender in many languages, as does the title before it.
+last letter, which carries gender in many languages, as does the title before it.  Each
+part of a name has a surrogate of its own, which also replaces it where the same document
+names the person by that part alone.
 
 What is left to chance is checked over the whole corpus: a surrogate may be somebody's
 real value, or two formats may lead to one.  Such values are enciphered anew, with
@@ -34,15 +36,28 @@ ATTEMPTS_PER_LENGTH = 4
 
 _TITLES = ("Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Herrn|Monsieur|Madame|Mme|Señor|Señora|Sr|Sra|"
            "господин|госпожа|г-н|г-жа")
+# A name's parts begin with anything but a small letter; small words may stand between them.
+_SMALL = "".join(c for c in map(chr, range(1 << 16)) if c.islower())
+_BIG = rf"[^\W\d_{_SMALL}]"
+_WORD = rf"(?:[^\W\d_]|['’](?={_BIG}))+"
+_INITIAL = rf"{_BIG}(?:\.|(?= {_BIG}))"
+_LINKS = r"(?:(?:(?:von|van)(?: de[nrm])?|ter|de(?: l[aeo]s?)?|del|della|di|da|do|dos|du|y|e|bin|ibn) |al-|d['’])?"
+_NOT_TITLE = rf"(?!(?:{_TITLES})\b)"
+_NAME = (rf"{_LINKS}{_NOT_TITLE}(?:[^\W\d_a-zа-я]{_WORD}|{_INITIAL})"
+         rf"(?:(?:[ -]|(?<=\.)){_LINKS}{_NOT_TITLE}(?:{_BIG}{_WORD}|{_INITIAL}))*")
 # Kinds in the order in which they claim text.
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "card": r"(?<!\d)[3-6](?:[ -]?\d){12,18}(?!\d)",
-    "name": rf"(?:(?<=\s)|^)(?:{_TITLES})\.? (?P<name>[^\W\d_a-zа-я][^\W\d_]+(?:[ -][^\W\d_a-zа-я][^\W\d_]+)?)",
+    "name": rf"(?:(?<=\s)|^)(?:(?:{_TITLES})\.? )+(?P<name>{_NAME})",
 }
 _FIND = re.compile("|".join(f"(?P<{kind}_>{pattern})" for kind, pattern in PATTERNS.items()))
+_PART = re.compile(rf"[^\W\d_a-zа-я]{_WORD}|{_BIG}")
+_MENTION = re.compile(rf"(?<![^\W\d_]){_BIG}{_WORD}")
+#: From here on lie scripts that write the next word, or an ending, onto a name.
+_JOINED = "\u2e80"
 
 # Letters that take each other's place.
 _ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz")
@@ -50,11 +65,40 @@ _NAME_ALPHABETS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "äöü", "áéíóú", "à
                    "αειουηω", "βγδζθκλμνξπρστφχψ", "άέίόύήώ")
 
 
+def _values(kind: str, found: str) -> set[str]:
+    """What has a surrogate of its own: a name's parts in small letters, anything else as a whole."""
+    return {part.lower() for part in _PART.findall(found) if len(part) > 1} if kind == "name" else {found}
+
+
+def _mentions(text: str, start: int, end: int, known: set[str]) -> Iterator[tuple[int, int, str]]:
+    """Where known parts of names stand by themselves."""
+    for m in _MENTION.finditer(text, start, end):
+        if m[0].lower() in known:
+            yield *m.span(), "name"
+        elif m[0] >= _JOINED:
+            sizes, at = sorted({len(x) for x in known if x >= _JOINED}, reverse=True), m.start()
+            while at < m.end():
+                size = next((n for n in sizes if text[at:at + n] in known), 0)
+                if size:
+                    yield at, at + size, "name"
+                at += size or 1
+
+
 def find_personal(text: str) -> Iterator[tuple[int, int, str]]:
-    """Start, end and kind of each piece of personal data."""
+    """Start, end and kind of each piece of personal data, in order."""
+    found = []
     for m in _FIND.finditer(text):
         kind = m.lastgroup.rstrip("_") if m["name"] is None else "name"
-        yield (*(m.span("name") if kind == "name" else m.span()), kind)
+        found.append((*(m.span("name") if kind == "name" else m.span()), kind))
+    known = {x for a, b, kind in found if kind == "name" and not text[a:b].islower() for x in _values(kind, text[a:b])}
+    last = 0
+    for a, b, kind in found:
+        if known:
+            yield from _mentions(text, last, a, known)
+        yield a, b, kind
+        last = b
+    if known:
+        yield from _mentions(text, last, len(text), known)
 
 
 def _enciphered(number: int, size: int, key: bytes, tweak: str) -> int:
@@ -128,15 +172,36 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
             return value[0] + _recoded(value[1:], _ALPHABETS, key, tweak)
         body = value[0] + _recoded(value[1:-1], _ALPHABETS, key, tweak)
         return body + _check_digit(re.sub(r"\D", "", body))
-    # Each part of a name by itself, so that the family name alone still fits.
-    return re.sub(r"[^ -]+", lambda m: _renamed(m[0], key, tweak, longer), value)
+    return _renamed(value, key, tweak, longer)
+
+
+def _initial(letter: str, key: bytes) -> str:
+    """Another initial, a different one for each."""
+    small = letter.lower()[0]
+    letters = _ALPHABETS[1] if small in _ALPHABETS[1] else _related(small)
+    by = 1 + int.from_bytes(hashlib.blake2b(b"initial", key=key).digest()) % max(1, len(letters) - 1)
+    other = letters[(letters.index(small) + by) % len(letters)]
+    return other.upper() if letter.isupper() else other
+
+
+def _replaced(kind: str, found: str, key: bytes, again: dict[tuple[str, str], int]) -> str:
+    """What stands for a piece of personal data, given the attempts of values that need more than one."""
+    def part(m: re.Match) -> str:
+        if len(m[0]) == 1:
+            return _initial(m[0], key)
+        small = m[0].lower()
+        new = surrogate(kind, small, key, again.get((kind, small), 0))
+        return new.upper() if m[0].isupper() else "".join(c.upper() if o.isupper() else c for c, o in zip(new, m[0].ljust(len(new)), strict=False))
+
+    return _PART.sub(part, found) if kind == "name" else surrogate(kind, found, key, again.get((kind, found), 0))
 
 
 def _entities(docs: DataFrame) -> DataFrame:
     """Every different piece of personal data: kind, value."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = {(kind, text[a:b]) for text in batch.column("text").to_pylist() if text for a, b, kind in find_personal(text)}
+            found = {(kind, value) for text in batch.column("text").to_pylist() if text
+                     for a, b, kind in find_personal(text) for value in _values(kind, text[a:b])}
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.string()) for i in (0, 1)], names=["kind", "value"])
 
     return docs.select("text").mapInArrow(scan, "kind string, value string").distinct()
@@ -167,7 +232,8 @@ def replace_personal(docs: DataFrame, key: bytes, *, keep: list[str], text: str
     """Per document its columns `keep` in a struct `doc`, the text with surrogates, and n_replaced.
 
     Emails, phone numbers, IPv4 addresses, card numbers and names after a title are
-    replaced.  The same key gives the same surrogates for the same corpus; keep it
+    replaced, and so are the parts of such a name wherever else the document has them.
+    n_replaced counts each place.  The same key gives the same surrogates for the same corpus; keep it
     secret, as it also leads back.  A null text stays null; repeated rows come out
     each.
     """
@@ -183,7 +249,7 @@ def replace_personal(docs: DataFrame, key: bytes, *, keep: list[str], text: str
             for whole in batch.column("text").to_pylist():
                 parts, last, n = [], 0, 0
                 for a, b, kind in find_personal(whole or ""):
-                    parts += [whole[last:a], surrogate(kind, whole[a:b], key, again.get((kind, whole[a:b]), 0))]
+                    parts += [whole[last:a], _replaced(kind, whole[a:b], key, again)]
                     last, n = b, n + 1
                 texts.append("".join([*parts, whole[last:]]) if n else whole)
                 counts.append(n)

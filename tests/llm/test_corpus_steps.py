@@ -146,6 +146,19 @@ def test_names_with_few_surrogates(spark):
     assert len({r.text for r in surrogates.replace_personal(docs, b"key", keep=["doc_id"]).collect()}) == 2
 
 
+def test_whole_names_and_mentions():
+    # Made-up people.
+    for text, names in {
+        "Mrs Anna Maria Smith left.": ["Anna Maria Smith"], "Mr. John Q. Smith, Mr J.R. O'Neil": ["John Q. Smith", "J.R. O'Neil"],
+        "Mrs Anna Smith came. Smith left, SMITH's car": ["Anna Smith", "Smith", "SMITH"], "Smithson met Mr Smith": ["Smith"],
+        "Prof. Dr. Hans von der Au und Frau Öz": ["Hans von der Au", "Öz"], "Madame Dupont était là": ["Dupont"],
+        "Dr. 王伟 said: 王伟走了": ["王伟", "王伟"]}.items():
+        assert [text[a:b] for a, b, _ in surrogates.find_personal(text)] == names
+    new = surrogates._replaced("name", "Anna Q. Smith", b"key", {})
+    assert not {"Anna", "Q.", "Smith"} & set(new.split())
+    assert surrogates._replaced("name", "SMITH", b"key", {}) == new.split()[2].upper()
+
+
 def test_archive_gives_single_documents(spark, scratch):
     path = f"{scratch}/archive"
     docs = spark.createDataFrame([(5, "two words"), (3, None), (9, "x" * 5000)], "doc_id long, text string")
