@@ -27,9 +27,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.llm.shared import documents, staged
+from logsift.llm.shared import documents, join_hot, staged
 
-#: Values enciphered anew that each task may hold; with more, the job stops and says so.
+#: Values enciphered anew that each task may hold; more are joined to the texts that have them.
 MOST_EXCEPTIONS = 500_000
 #: Attempts with surrogates of one length; the next ones are a character longer.
 ATTEMPTS_PER_LENGTH = 4
@@ -227,6 +227,20 @@ def _exceptions(entities: DataFrame, key: bytes) -> DataFrame:
             named("kind", "value", "attempt"))).drop("again"), "surrogates")
 
 
+def _with_exceptions(rows: DataFrame, exceptions: DataFrame) -> DataFrame:
+    """The rows with the exceptions that each one's text has, in `again`."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = {(hashlib.sha256(text.encode()).hexdigest(), kind, value) for text in batch.column("text").to_pylist() if text
+                     for a, b, kind in find_personal(text) for value in _values(kind, text[a:b])}
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.string()) for i in range(3)], names=["print", "kind", "value"])
+
+    having = rows.select("text").mapInArrow(scan, "print string, kind string, value string").distinct()
+    own = (join_hot(having, exceptions, ["kind", "value"], "print").groupBy("print")
+           .agg(F.collect_list(F.struct("kind", "value", "attempt")).alias("again")))
+    return join_hot(rows.withColumn("print", F.sha2("text", 256)), own, ["print"], "doc", "left").select("doc", "text", "again")
+
+
 def replace_personal(docs: DataFrame, key: bytes, *, keep: list[str], text: str = "text",
                      most_exceptions: int = MOST_EXCEPTIONS) -> DataFrame:
     """Per document its columns `keep` in a struct `doc`, the text with surrogates, and n_replaced.
@@ -239,14 +253,18 @@ def replace_personal(docs: DataFrame, key: bytes, *, keep: list[str], text: str
     """
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("doc"), F.col(f"`{text}`").alias("text"))
     exceptions = staged(_exceptions(_entities(rows), key), "exceptions")
-    if exceptions.count() > most_exceptions:
-        raise ValueError("more values share surrogates than a task may hold; use a larger limit")
-    again = {(r["kind"], r["value"]): r["attempt"] for r in exceptions.collect()}
+    schema = rows.withColumn("n_replaced", F.lit(0).cast("long")).schema
+    joined = exceptions.count() > most_exceptions
+    if joined:
+        rows = _with_exceptions(rows, exceptions)
+    everywhere = {} if joined else {(r["kind"], r["value"]): r["attempt"] for r in exceptions.collect()}
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, counts = [], []
-            for whole in batch.column("text").to_pylist():
+            own = batch.column("again").to_pylist() if joined else [None] * len(batch)
+            for whole, exceptional in zip(batch.column("text").to_pylist(), own, strict=True):
+                again = {(x["kind"], x["value"]): x["attempt"] for x in exceptional} if exceptional else everywhere
                 parts, last, n = [], 0, 0
                 for a, b, kind in find_personal(whole or ""):
                     parts += [whole[last:a], _replaced(kind, whole[a:b], key, again)]
@@ -256,7 +274,6 @@ def replace_personal(docs: DataFrame, key: bytes, *, keep: list[str], text: str
             yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(texts, pa.string()), pa.array(counts, pa.int64())],
                                              names=["doc", "text", "n_replaced"])
 
-    schema = rows.withColumn("n_replaced", F.lit(0).cast("long")).schema
     return rows.mapInArrow(rewrite, schema)
 
 

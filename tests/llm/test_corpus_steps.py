@@ -139,7 +139,9 @@ def test_names_with_few_surrogates(spark):
     # Made-up names: letters of other alphabets, and all that a short format allows.
     names = ["Frau Öz", "Dr. 王伟", "Monsieur ça", *(f"Mr {c}o" for c in "BCDFGHJKLMNPQRSTVWXYZ")]
     docs = spark.createDataFrame(list(enumerate(names)), "doc_id long, text string")
-    found = [r.text.split()[1] for r in surrogates.replace_personal(docs, b"key", keep=["doc_id"]).collect()]
+    rows = surrogates.replace_personal(docs, b"key", keep=["doc_id"]).collect()
+    assert sorted(rows) == sorted(surrogates.replace_personal(docs, b"key", keep=["doc_id"], most_exceptions=0).collect())
+    found = [r.text.split()[1] for r in rows]
     assert len(set(found)) == len(names) and not set(found) & {n.split()[1] for n in names}
     # Made-up addresses without a letter to replace.
     docs = spark.createDataFrame([(1, "_@-.com"), (2, "_@-.org")], "doc_id long, text string")
