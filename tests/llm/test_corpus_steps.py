@@ -79,6 +79,18 @@ def test_copy_with_a_word_more(spark, words, percent):
     agrees(found, plain.components(rows, percent=percent))
 
 
+def test_prose_in_a_language_without_a_word_list(spark):
+    # Made-up texts: grammar words of Italian and English between words that differ.
+    def prose(i, grammar):
+        return ". ".join(f"{w} parola{chr(97 + i)}{chr(97 + k)} {v}" for k in range(12) for w, v in zip(grammar, grammar[3:], strict=False))
+
+    italian, english = "di che il un non per sono con".split(), "the of and to in that was with".split()
+    rows = [(i, prose(i, italian), "it") for i in range(9)] + [(10 + i, prose(i, english), "en") for i in range(9)]
+    rows += [(20, rows[0][1], None), (21, " ".join(f"x{i}" for i in range(200)), "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in quality.keep_good(docs).collect()} == {r[0] for r in rows} - {21}
+
+
 def test_languages_held_out(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     labels = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
