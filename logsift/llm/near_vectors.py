@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.llm.components import connected_components
+from logsift.llm.components import connected_components, smallest_reachable
 from logsift.llm.shared import join_hot, staged
 from logsift.sources.tables import read_table
 
@@ -91,19 +91,6 @@ def _with_keys(classes: DataFrame, mean: np.ndarray, planes: np.ndarray, tables:
     return classes.mapInArrow(encode, classes.withColumn("keys", F.lit(None).cast("array<long>")).schema)
 
 
-def _smallest_reachable(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of n nodes the smallest one that links a, b lead to."""
-    least = np.arange(n)
-    while True:
-        now, low = least.copy(), np.minimum(least[a], least[b])
-        np.minimum.at(now, a, low)
-        np.minimum.at(now, b, low)
-        now = now[now]
-        if np.array_equal(now, least):
-            return least
-        least = now
-
-
 def _compared(rows: pa.Table, least: float) -> pa.Table:
     """rep, root, n_links: what the vectors of one tile, or of two, have among each other."""
     rows = rows.sort_by("rep").combine_chunks()
@@ -118,7 +105,7 @@ def _compared(rows: pa.Table, least: float) -> pa.Table:
         i, j = i[i < j], j[i < j]
     fresh = ~(keys[i] == keys[j]).any(axis=1)
     links = np.bincount(i[fresh], n[j[fresh]], len(rep)) + np.bincount(j[fresh], n[i[fresh]], len(rep))
-    root = _smallest_reachable(len(rep), i, j)
+    root = smallest_reachable(len(rep), i, j)
     told = (links > 0) | (root != np.arange(len(rep)))
     return pa.table({"rep": rep[told], "root": rep[root[told]], "n_links": links[told].astype(np.int64)})
 
