@@ -14,7 +14,7 @@ from logsift.llm.shared import documents, join_hot
 
 SHORTEST = 10
 DOCUMENTS = 2
-_ENDS = "^[\\x20\\x09-\\x0D]+|[\\x20\\x09-\\x0D]+$"
+_BLANKS = " \t\n\v\f\r"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -25,7 +25,7 @@ def lines_of(text: Column) -> Column:
 
 def line_key(line: Column) -> Column:
     """What makes two lines equal."""
-    return F.translate(F.regexp_replace(line, _ENDS, ""), _UPPER, _LOWER)
+    return F.translate(F.btrim(line, F.lit(_BLANKS)), _UPPER, _LOWER)
 
 
 def _without(lines: Column, places: Column) -> Column:

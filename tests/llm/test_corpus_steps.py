@@ -196,3 +196,11 @@ def test_empty_tables_and_other_columns(spark, step):
     clashing = rows.withColumns({c: F.lit(7) for c in ("size", "key", "n_words", "component_id", "copies", "doc", "row")})
     found = STEPS[step](clashing)
     assert found.count() <= 5 and set(clashing.columns) <= set(found.columns)
+
+
+def test_blanks_inside_lines(spark):
+    # Made-up lines: a blank before a line separator is not at the end, and a million blanks take no longer than other text.
+    long = f"begin{' ' * 1_000_000}end"
+    rows = [(1, "hello wide world  "), (2, "hello wide world "), (3, f" \t{long}\r\v"), (4, f"{long.upper()}\nother")]
+    found = line_dedup.drop_shared_lines(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.n_dropped for r in found] == [0, 0, 0, 1] and found[3].text == "other"
