@@ -18,8 +18,8 @@ given part of the runs of both.  Comparing all pairs is out of the question, so:
 4.  A family too large for one task is cut by size into several subtrees.  Every
     pair of them that the sizes allow is walked in a task of its own.
 
-Walks return the links that connect, never all pairs; components of these links are
-the components of all links.
+A walk returns for each document the smallest one that it is connected to, never the
+pairs; components of these links are the components of all links.
 """
 
 from __future__ import annotations
@@ -199,12 +199,11 @@ class _Node:
 
 
 class SignatureTree:
-    """A tree over sets sorted by size; link() finds the links that connect two subtrees."""
+    """A tree over sets sorted by size; link() finds what links connect in two subtrees."""
 
     def __init__(self, sets: list[np.ndarray], percent: int):
         self.sets, self.percent = sets, percent
         self.group = list(range(len(sets)))
-        self.links: list[tuple[int, int]] = []
 
     def tree(self, first: int, last: int) -> _Node:
         """The subtree over the sets first <= i < last."""
@@ -268,11 +267,10 @@ class SignatureTree:
                     one, two = self.find(i), self.find(j)
                     if one != two:
                         self.group[one] = two
-                        self.links.append((i, j))
 
 
 def _walk(rows: pa.Table, size: int, percent: int) -> pa.Table:
-    """The connecting links of one family, or of two subtrees of a large one."""
+    """What is connected in one family, or in two subtrees of a large one: each document and the smallest of its group."""
     texts = rows.column("text").combine_chunks()
     sets = [x for batch in slices(pa.record_batch({"text": texts}), "text") for x in shingle_sets(batch.column("text"), size)]
     subtree, ids = rows.column("subtree").to_numpy(), rows.column("rep").to_numpy()
@@ -285,8 +283,11 @@ def _walk(rows: pa.Table, size: int, percent: int) -> pa.Table:
         walk.link(a, a)
     else:
         walk.link(a, walk.tree(cut, len(sets)))
-    return pa.table({"a": pa.array([ids[i] for i, _ in walk.links], pa.int64()),
-                     "b": pa.array([ids[j] for _, j in walk.links], pa.int64())})
+    group = np.array([walk.find(i) for i in range(len(sets))])
+    least = ids.copy()
+    np.minimum.at(least, group, ids)
+    linked = least[group] != ids
+    return pa.table({"a": ids[linked], "b": least[group][linked]})
 
 
 def _subtrees(members: DataFrame, percent: int, most: int) -> DataFrame:
