@@ -5,11 +5,13 @@ from logsift.functions.columns import (
     collector,
     distinct_in_order,
     hit,
+    host,
     is_hidden_file,
     is_valid_client_id,
     log_day,
     second_field,
     split_records,
+    start_time,
 )
 from logsift.functions.patterns import (
     EXCLUDE_KEYWORDS,
@@ -25,9 +27,11 @@ __all__ = [
     "collector",
     "distinct_in_order",
     "hit",
+    "host",
     "is_hidden_file",
     "is_valid_client_id",
     "log_day",
     "second_field",
     "split_records",
+    "start_time",
 ]

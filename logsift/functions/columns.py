@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from logsift.functions.patterns import (
     CLIENT_ID_PATTERN,
     HIDDEN_FILE_PATTERN,
+    HOST_PATTERN,
     LOG_DAY_PATTERN,
     RECORD_PATTERN,
     SECOND_FIELD_PATTERN,
+    START_TIME_PATTERN,
 )
 
 
@@ -36,6 +38,17 @@ def second_field(record: Column | str) -> Column:
     return F.when(field != "", field)
 
 
+def start_time(record: Column | str) -> Column:
+    """The record's third non-empty field as a clock time, or null if it names no real one."""
+    digits = F.regexp_extract(_col(record), START_TIME_PATTERN, 1)
+    return F.when(digits != "", F.try_to_timestamp(digits, F.lit("yyyyMMddHHmmss"))).cast("timestamp_ntz")
+
+
+def host(record_lc: Column | str) -> Column:
+    """The host of the first URL in a lower-cased record, empty if there is none."""
+    return F.regexp_extract(_col(record_lc), HOST_PATTERN, 1)
+
+
 def is_valid_client_id(client_id: Column | str) -> Column:
     """True for exactly 32 ASCII letters or digits; false (never null) otherwise."""
     c = _col(client_id)

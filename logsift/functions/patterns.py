@@ -8,6 +8,13 @@ no SQL string escaping applies.
 # form feed.  Vertical tab and no-break space do not separate records.
 RECORD_PATTERN = r"[^ \t\n\r\f]+"
 
+# The third non-empty field of a record, given that it is 14 digits: a start time.
+START_TIME_PATTERN = r"^[|\\]*+[^|\\]++[|\\]++[^|\\]++[|\\]++([0-9]{14})(?![^|\\])"
+
+# The host of a record's URL: what follows the first '://' up to a port, path,
+# query, fragment or the next field.
+HOST_PATTERN = r"://([^/:?#|\\]*)"
+
 # The characters a record splits on when it is cut into fields: pipe and
 # backslash.  Runs of them collapse, so empty fields never appear.
 FIELD_PATTERN = r"[^|\\]+"

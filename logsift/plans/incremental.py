@@ -1,13 +1,11 @@
 """Incremental forms of the jobs: totals kept as a table and updated batch by batch.
 
-A ``SnapshotTable`` holds keyed rows as Parquet snapshots under one folder,
-plus a log of the batches already applied.  Applying a batch writes a new
-snapshot (the old totals merged with the batch's counts) and only then appends
-the batch to the log, so a stop at any point leaves either the old or the new
-state, and re-applying a logged batch changes nothing.
-
-The batch jobs stage each batch's counts once, partitioned by batch key, so a
-batch reads its own partition instead of scanning all logs again.
+A ``TotalsTable`` holds keyed rows as Parquet files in hash buckets, and a log of the
+batches applied.  A batch writes new versions of the buckets that it touches, and only
+then is appended to the log together with the names of the files it counted, so a stop
+at any point leaves either the old or the new state.  Which files are in the log decides
+what is new: a file counts once, however often a job runs, and also when it lands on a
+day that has been counted.
 """
 
 from __future__ import annotations
@@ -17,7 +15,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.functions import log_day
@@ -28,69 +26,87 @@ from logsift.sources import tables
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
+#: Hash buckets of a new table; a table keeps the number it began with.
+BUCKETS = 64
 
-class SnapshotTable:
-    """Keyed rows stored as Parquet snapshots with a log of applied batches."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
+class TotalsTable:
+    """Keyed rows in hash buckets, with a log of the batches applied.  One job at a time may write to it."""
 
-    @property
-    def _log_path(self) -> str:
-        return f"{self.path}/_applied"
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], buckets: int = BUCKETS):
+        self.spark, self.path, self.schema, self.keys, self.buckets = spark, path.rstrip("/"), schema, keys, buckets
+        # Folders written by this object, which may go when a later batch replaces them.
+        self._made: set[str] = set()
+        self._log: list[Row] | None = None
 
-    def _log(self) -> DataFrame | None:
+    def log(self) -> list[Row]:
+        """The applied batches in order: seq, batch, version, touched, n_buckets, committed_at."""
+        if self._log is None:
+            self._log = self._read_log()
+        return self._log
+
+    def _read_log(self) -> list[Row]:
         try:
-            return self.spark.read.parquet(self._log_path)
+            return self.spark.read.parquet(f"{self.path}/_applied").orderBy("seq").collect()
         except AnalysisException as exc:
             # No folder yet, or one without a committed entry; anything else is a real problem.
             if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                return None
+                return []
             raise
 
-    def applied(self) -> list[str]:
-        """Applied batch keys, in the order they were applied (one row per batch)."""
-        log = self._log()
-        if log is None:
-            return []
-        return [r.batch for r in log.orderBy("seq").select("batch").collect()]
+    @staticmethod
+    def _folders(log: list[Row]) -> dict[int, str]:
+        """Where the latest version of each bucket lies."""
+        return {b: f"{entry.version}/bucket={b}" for entry in log for b in entry.touched}
+
+    def _rows(self, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*folders) if folders else self.spark.createDataFrame([], self.schema)
 
     def current(self) -> DataFrame:
-        """The latest committed snapshot (empty before the first batch)."""
-        log = self._log()
-        if log is None:
-            return self.spark.createDataFrame([], self.schema)
-        last = log.orderBy(F.col("seq").desc()).select("snapshot").first()
-        return self.spark.read.parquet(last.snapshot)
+        """The rows after the latest committed batch (none before the first)."""
+        return self._rows(sorted(self._folders(self.log()).values()))
 
     def applied_files(self) -> DataFrame:
-        """file_name of every file that an applied batch has counted."""
-        log = self._log()
-        if log is None:
+        """file_name of every file that a committed batch has counted."""
+        log = self.log()
+        if not log:
             return self.spark.createDataFrame([], "file_name string")
-        return self.spark.read.schema("file_name string").parquet(*[f"{r.snapshot}-files" for r in log.select("snapshot").collect()])
+        return self.spark.read.schema("file_name string").parquet(*[f"{entry.version}-files" for entry in log])
 
-    def apply(self, batch: str, delta: DataFrame, merge: Merge,
-              before_commit: Callable[[str], None] | None = None, files: DataFrame | None = None) -> bool:
-        """Merge ``delta`` in as batch ``batch``; False if that batch was applied already.
+    def apply(self, batch: str, delta: DataFrame, merge: Merge, files: DataFrame,
+              before_commit: Callable[[DataFrame], None] | None = None) -> None:
+        """Merge ``delta`` in and commit it with the ``files`` counted in it.
 
-        ``files`` names the files counted in the delta; they are committed with it.
+        Only buckets that hold keys of the delta are read and written again.
+        ``before_commit`` is given the rows as they will be.
         """
-        done = self.applied()
-        if batch in done:
-            return False
-        snapshot = f"{self.path}/snapshots/{len(done) + 1:08d}-{uuid.uuid4().hex[:8]}"
-        merge(self.current(), delta).write.parquet(snapshot)
-        if files is not None:
-            files.write.parquet(f"{snapshot}-files")
+        log = self.log()
+        n = log[0].n_buckets if log else self.buckets
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(n)).cast("int")
+        version = f"{self.path}/rows/{len(log) + 1:08d}-{uuid.uuid4().hex[:8]}"
+        delta.write.parquet(f"{version}-delta")  # read twice, counted once
+        delta = self.spark.read.schema(delta.schema).parquet(f"{version}-delta")
+        touched = sorted(r[0] for r in delta.select(bucket).distinct().collect())
+        before = self._folders(log)
+        merged = merge(self._rows([before[b] for b in touched if b in before]), delta)
+        merged.withColumn("bucket", bucket).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(version)
+        files.write.parquet(f"{version}-files")
+        now = before | {b: f"{version}/bucket={b}" for b in touched}
         if before_commit is not None:
-            before_commit(snapshot)
-        entry = [(len(done) + 1, batch, snapshot, datetime.now(timezone.utc).replace(tzinfo=None))]
-        (self.spark.createDataFrame(entry, "seq long, batch string, snapshot string, committed_at timestamp_ntz")
-         .coalesce(1).write.mode("append").parquet(self._log_path))
-        return True
+            before_commit(self._rows(sorted(now.values())))
+        entry = Row(seq=len(log) + 1, batch=batch, version=version, touched=touched, n_buckets=n,
+                    committed_at=datetime.now(timezone.utc).replace(tzinfo=None))
+        (self.spark.createDataFrame([entry], "seq long, batch string, version string, touched array<int>, n_buckets int, committed_at timestamp_ntz")
+         .coalesce(1).write.mode("append").parquet(f"{self.path}/_applied"))
+        self._log = [*log, entry]
+        replaced = self._made & (set(before.values()) - set(now.values()))
+        self._made = (self._made - replaced) | {now[b] for b in touched}
+        for folder in [*replaced, f"{version}-delta"]:
+            self._remove(folder)
+
+    def _remove(self, folder: str) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def add_counts(keys: Sequence[str], extra: Sequence = ()) -> Merge:
@@ -113,10 +129,24 @@ def _batch_keys(staged: DataFrame, part: str) -> list:
     return [r[0] for r in staged.select(part).distinct().orderBy(part).collect()]
 
 
-def _new_days(spark: SparkSession, folder: str, table: SnapshotTable) -> DataFrame:
-    """The lines of log days that the table doesn't hold yet, so that only those are parsed."""
-    lines, done = tables.access_lines(spark, folder), table.applied()
-    return lines.where(~log_day("file_name").cast("string").isin(done)) if done else lines
+def _count_by_log_day(spark: SparkSession, folder: str, table: TotalsTable, name: str, count: Callable[[DataFrame], DataFrame],
+                      merge: Merge, before_commit: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Count the files that no committed batch has counted, one log day per batch, and merge them in.
+
+    ``count`` turns lines into rows with a log_day.  They are staged by day once, so that
+    a batch reads its own part instead of scanning the logs again.
+    """
+    lines, first = tables.access_lines(spark, folder), not table.log()
+    files = lines.select("file_name").distinct()
+    if not first:
+        files = files.join(table.applied_files(), "file_name", "left_anti")
+    files = _stage_by(files.withColumn("log_day", log_day("file_name")), spark, f"{name}-files", "log_day")
+    fresh = lines if first else lines.join(files.select("file_name"), "file_name", "left_semi")
+    daily = _stage_by(count(fresh), spark, f"{name}-days", "log_day")
+    for day in _batch_keys(files, "log_day"):
+        today = F.col("log_day").eqNullSafe(F.lit(day))
+        table.apply(str(day), daily.where(today), merge, files.where(today).select("file_name"), before_commit)
+    return table.current()
 
 
 # --------------------------------------------------------------------- jobs
@@ -127,20 +157,18 @@ FREQ_TOTALS = "client_id string, keyword string, n_records bigint, last_day date
 def daily_frequency_merge(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Upsert each log day's per-client keyword counts into a running totals table, day by day.
 
-    ``last_day`` is the latest day that contributed to a row.  Days already in
-    the table's log are skipped, so re-running adds nothing.
+    ``last_day`` is the latest day that contributed to a row.  Files already in the
+    table are skipped, so re-running adds nothing, and a file that lands late on a
+    counted day is added by the next run.
     """
-    table = SnapshotTable(spark, state or new_folder(spark, "daily_frequency_merge"), FREQ_TOTALS)
-    recs = (job_records(spark, folder, FREQ, keep=("file_name",), lines=_new_days(spark, folder, table))
-            .withColumn("log_day", log_day("file_name")))
-    daily = _stage_by(clients.keyword_counts(recs, FREQ, by=("log_day", "client_id")),
-                      spark, "daily_frequency_merge-days", "log_day")
-    merge = add_counts(("client_id", "keyword"), extra=[F.max("last_day").alias("last_day")])
-    for day in _batch_keys(daily, "log_day"):
-        delta = daily.where(F.col("log_day") == F.lit(day)).select(
-            "client_id", "keyword", "n_records", F.col("log_day").alias("last_day"))
-        table.apply(str(day), delta, merge)
-    return table.current()
+    def count(lines: DataFrame) -> DataFrame:
+        recs = job_records(spark, folder, FREQ, keep=("file_name",), lines=lines).withColumn("log_day", log_day("file_name"))
+        return clients.keyword_counts(recs, FREQ, by=("log_day", "client_id")).withColumn("last_day", F.col("log_day"))
+
+    keys = ("client_id", "keyword")
+    table = TotalsTable(spark, state or new_folder(spark, "daily_frequency_merge"), FREQ_TOTALS, keys)
+    return _count_by_log_day(spark, folder, table, "daily_frequency_merge", count,
+                             add_counts(keys, extra=[F.max("last_day").alias("last_day")]))
 
 
 EXCLUSION_STATE = "client_id string, n_records bigint, is_vetoed boolean"
@@ -149,30 +177,27 @@ EXCLUSION_STATE = "client_id string, n_records bigint, is_vetoed boolean"
 def incremental_exclusion(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Keep per-client include counts and veto flags across daily batches; publish the kept clients.
 
-    Counts add and flags OR, so a veto arriving in a later batch removes a
-    client kept earlier.  Each batch's kept list is published before the batch is committed,
-    so a stop in between publishes it again instead of never.
+    Counts add and flags OR, so a veto that arrives in a later batch, or in a late file
+    of an earlier day, removes a client kept before.  Each batch's kept list is
+    published in a new folder under ``kept`` before the batch is committed, so a stop
+    in between publishes it again instead of never.
     """
     root = state or new_folder(spark, "incremental_exclusion")
-    table = SnapshotTable(spark, f"{root}/state", EXCLUSION_STATE)
-    recs = (job_records(spark, folder, [*INC, *EXC], keep=("file_name",), lines=_new_days(spark, folder, table))
-            .withColumn("log_day", log_day("file_name")))
-    daily = _stage_by(clients.summarize_clients(recs, INC, EXC, by=("log_day",)),
-                      spark, "incremental_exclusion-days", "log_day")
-    merge = add_counts(("client_id",), extra=[F.bool_or("is_vetoed").alias("is_vetoed")])
-    for day in _batch_keys(daily, "log_day"):
-        delta = daily.where(F.col("log_day") == F.lit(day)).select("client_id", "n_records", "is_vetoed")
 
-        def publish(snapshot: str, day=day) -> None:
-            kept = clients.keep_qualified_clients(spark.read.parquet(snapshot))
-            kept.write.mode("overwrite").parquet(f"{root}/kept/{day}")
+    def count(lines: DataFrame) -> DataFrame:
+        recs = job_records(spark, folder, [*INC, *EXC], keep=("file_name",), lines=lines).withColumn("log_day", log_day("file_name"))
+        return clients.summarize_clients(recs, INC, EXC, by=("log_day",))
+
+    def publish(rows: DataFrame) -> None:
+        clients.keep_qualified_clients(rows).write.parquet(f"{root}/kept/{len(table.log()) + 1:08d}-{uuid.uuid4().hex[:8]}")
 
-        table.apply(str(day), delta, merge, before_commit=publish)
-    return clients.keep_qualified_clients(table.current())
+    table = TotalsTable(spark, f"{root}/state", EXCLUSION_STATE, ("client_id",))
+    merge = add_counts(("client_id",), extra=[F.bool_or("is_vetoed").alias("is_vetoed")])
+    return clients.keep_qualified_clients(_count_by_log_day(spark, folder, table, "incremental_exclusion", count, merge, publish))
 
 
-def _count_new_files(spark: SparkSession, folder: str, table: SnapshotTable, count: Callable[[DataFrame], DataFrame], merge: Merge,
-                     max_batches: int | None = None, before_commit: Callable[[str], None] | None = None) -> DataFrame:
+def _count_new_files(spark: SparkSession, folder: str, table: TotalsTable, count: Callable[[DataFrame], DataFrame], merge: Merge,
+                     max_batches: int | None = None, before_commit: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """Count the files that no committed batch has counted, one arrival day per batch, and merge them in.
 
     A file lands as a whole, so its name tells whether it is done, also when it
@@ -187,7 +212,7 @@ def _count_new_files(spark: SparkSession, folder: str, table: SnapshotTable, cou
         today = (F.col("ingest_ts") >= start) & (F.col("ingest_ts") < start + F.expr("INTERVAL 1 DAY"))
         files = landed.where(today).select("file_name").distinct()
         batch = lines.where(today).join(files, "file_name", "left_semi")
-        table.apply(f"{day} {len(table.applied())}", count(batch), merge, before_commit=before_commit, files=files)
+        table.apply(str(day), count(batch), merge, files, before_commit)
     return table.current()
 
 
@@ -203,8 +228,9 @@ def arrival_batched_daily_counts(spark: SparkSession, folder: str, state: str |
         recs = job_records(spark, folder, FREQ, keep=("file_name",), lines=lines).withColumn("log_day", log_day("file_name"))
         return clients.keyword_counts(recs, FREQ, by=("log_day", "client_id"))
 
-    table = SnapshotTable(spark, state or new_folder(spark, "arrival_batched_daily_counts"), DAY_TOTALS)
-    return _count_new_files(spark, folder, table, count, add_counts(("log_day", "client_id", "keyword")))
+    keys = ("log_day", "client_id", "keyword")
+    table = TotalsTable(spark, state or new_folder(spark, "arrival_batched_daily_counts"), DAY_TOTALS, keys)
+    return _count_new_files(spark, folder, table, count, add_counts(keys))
 
 
 COUNT_TOTALS = "client_id string, keyword string, n_records bigint"
@@ -212,14 +238,15 @@ COUNT_TOTALS = "client_id string, keyword string, n_records bigint"
 
 def restartable_keyword_frequency(spark: SparkSession, folder: str, state: str | None = None,
                                   max_batches: int | None = None,
-                                  before_commit: Callable[[str], None] | None = None) -> DataFrame:
+                                  before_commit: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """The frequency job over landed files in arrival order, one arrival day per batch.
 
     Totals and the names of the files in them commit together, and a restart takes
     the files that are not among them.  ``max_batches`` stops after that many
-    batches of this call, and ``before_commit`` runs between writing a snapshot and
-    committing it (a stop there leaves the batch to be redone).
+    batches of this call, and ``before_commit`` runs between writing a batch's rows and
+    committing them (a stop there leaves the batch to be redone).
     """
-    table = SnapshotTable(spark, state or new_folder(spark, "restartable_keyword_frequency"), COUNT_TOTALS)
+    keys = ("client_id", "keyword")
+    table = TotalsTable(spark, state or new_folder(spark, "restartable_keyword_frequency"), COUNT_TOTALS, keys)
     return _count_new_files(spark, folder, table, lambda lines: clients.keyword_counts(job_records(spark, folder, FREQ, lines=lines), FREQ),
-                            add_counts(("client_id", "keyword")), max_batches, before_commit)
+                            add_counts(keys), max_batches, before_commit)

@@ -7,6 +7,7 @@ import os
 import pytest
 from compare import diff, normalize
 from pyspark.sql import functions as F
+from rows import lines_frame
 
 from logsift.operators.estimates import sample_rows
 from logsift.plans import incremental, jobs
@@ -21,8 +22,6 @@ def test_strict_jobs_fail_without_output(spark, sf001, scratch):
 
 
 def test_strict_job_passes_clean_input(spark, scratch):
-    from rows import lines_frame
-
     folder = os.path.join(scratch, "clean")
     lines_frame(spark, ["x|" + "A" * 32 + "|qunar", "junk"]).write.parquet(f"{folder}/access_lines.parquet")
     out = jobs.keyword_frequency_strict(spark, folder, output=os.path.join(scratch, "out")).collect()
@@ -61,14 +60,16 @@ def test_vetoes_of_later_days_reach_earlier_clients(spark, sf001, scratch):
 
 
 def test_files_landing_later_on_a_counted_day(spark, sf001, scratch):
-    lines = spark.read.parquet(f"{sf001}/access_lines.parquet")
-    early = F.pmod(F.xxhash64("file_name"), F.lit(2)) == 0
-    lines.where(early).write.parquet(f"{scratch}/half/access_lines.parquet")
+    lines = spark.read.parquet(f"{sf001}/access_lines.parquet").where("file_name rlike '/2024-05-0[1-3]/'")
+    lines.write.parquet(f"{scratch}/all/access_lines.parquet")
+    lines.where(F.pmod(F.xxhash64("file_name"), F.lit(2)) == 0).write.parquet(f"{scratch}/half/access_lines.parquet")
     for job, whole in ((incremental.restartable_keyword_frequency, jobs.keyword_frequency),
-                       (incremental.arrival_batched_daily_counts, jobs.keyword_frequency_by_day)):
+                       (incremental.arrival_batched_daily_counts, jobs.keyword_frequency_by_day),
+                       (incremental.daily_frequency_merge, incremental.daily_frequency_merge),
+                       (incremental.incremental_exclusion, jobs.find_and_exclude)):
         state = f"{scratch}/{job.__name__}"
         job(spark, f"{scratch}/half", state=state)
-        assert not diff(normalize(job(spark, sf001, state=state).collect()), normalize(whole(spark, sf001).collect()))
+        assert not diff(normalize(job(spark, f"{scratch}/all", state=state).collect()), normalize(whole(spark, f"{scratch}/all").collect()))
 
 
 def test_sample_does_not_depend_on_tasks(spark, sf001):
@@ -82,3 +83,31 @@ def test_sample_does_not_depend_on_tasks(spark, sf001):
         assert whole and sample() == whole
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_veto_in_a_late_file(spark, scratch):
+    # Made-up clients: A is kept until a file of the same day lands late, which also brings C.
+    a, b, c = ("x|" + letter * 32 + "|" for letter in "ABC")
+    lines_frame(spark, [f"{a}qunar", f"{b}ly", f"{b}elong"]).write.parquet(f"{scratch}/first/access_lines.parquet")
+    late = lines_frame(spark, [f"{a}ctrip", f"{c}tuniu"], file_name="col-02/2024-05-01/late.log")
+    spark.read.parquet(f"{scratch}/first/access_lines.parquet").union(late).write.parquet(f"{scratch}/second/access_lines.parquet")
+    results = [sorted((r.client_id[0], r.n_records) for r in incremental.incremental_exclusion(spark, f"{scratch}/{day}", state=f"{scratch}/state").collect())
+               for day in ("first", "second", "second")]
+    assert results == [[("A", 1), ("B", 2)], [("B", 2), ("C", 1)], [("B", 2), ("C", 1)]]
+    # Each batch published its own list.
+    assert len(os.listdir(f"{scratch}/state/kept")) == 2
+
+
+def test_batches_rewrite_only_their_buckets(spark, scratch):
+    schema, merge = "client_id string, n_records bigint", incremental.add_counts(("client_id",))
+    table = incremental.TotalsTable(spark, f"{scratch}/totals", schema, ("client_id",), buckets=8)
+    many = spark.range(100).selectExpr("cast(id as string) as client_id", "1L as n_records")
+    one = many.where("client_id = '7'")
+    for n, delta in enumerate((many, one, one)):
+        table.apply("day", delta, merge, spark.createDataFrame([(f"file-{n}",)], "file_name string"))
+    assert {r.client_id: r.n_records for r in table.current().collect()} == {str(i): 3 if i == 7 else 1 for i in range(100)}
+    assert [len(entry.touched) for entry in table.log()] == [8, 1, 1]
+    # The replaced versions of the one bucket are gone: seven buckets of the first batch and one of the last are left.
+    left = [len([x for x in os.listdir(entry.version) if x.startswith("bucket=")]) for entry in table.log()]
+    assert left == [7, 0, 1]
+    assert table.applied_files().count() == 3
