@@ -39,9 +39,11 @@ def second_field(record: Column | str) -> Column:
 
 
 def start_time(record: Column | str) -> Column:
-    """The record's third non-empty field as a clock time, or null if it names no real one."""
+    """The record's third non-empty field, yyyyMMddHHmmss, as a clock time, or null if it names no real one."""
     digits = F.regexp_extract(_col(record), START_TIME_PATTERN, 1)
-    return F.when(digits != "", F.try_to_timestamp(digits, F.lit("yyyyMMddHHmmss"))).cast("timestamp_ntz")
+    parts = [F.substring(digits, at, n).try_cast("int") for at, n in ((1, 4), (5, 2), (7, 2), (9, 2), (11, 2), (13, 2))]
+    # A minute's second 60 would be taken as the next minute.
+    return F.when(parts[5] < 60, F.try_make_timestamp_ntz(*parts))
 
 
 def host(record_lc: Column | str) -> Column:

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.functions import any_hit, collector, log_day
-from logsift.operators import analytics, clients, estimates, keyword_lists, models, quality, records
+from logsift.functions import any_hit, collector, host, log_day, start_time
+from logsift.operators import analytics, clients, estimates, keyword_lists, models, quality, records, visits
 from logsift.plans.jobs import EXC, FREQ, INC, job_records
 from logsift.plans.workspace import new_folder
 from logsift.sources import tables
@@ -133,6 +133,36 @@ def keyword_first_seen(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.keyword_first_seen(recs, FREQ)
 
 
+def client_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Each client's visits: keyword-matching records without a pause of over half an hour."""
+    recs = job_records(spark, folder, FREQ).withColumn("time", start_time("record"))
+    return visits.client_visits(recs.where("time is not null"), FREQ)
+
+
+def keyword_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per keyword and first log day, how many of the day's new clients come back on each later day."""
+    return visits.keyword_retention(job_records(spark, folder, FREQ, keep=("file_name",)).withColumn("log_day", log_day("file_name")), FREQ)
+
+
+def audience_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Per keyword, the clients that are new, gone or still there since the latest earlier run."""
+    earlier = tables.earlier_counts(spark, folder)
+    latest = earlier.where(F.col("run_name") == earlier.select(F.max("run_name")).scalar())
+    before = quality.parse_earlier_counts(latest).where(F.col("keyword").isin(*FREQ))
+    return visits.audience_change(clients.keyword_counts(job_records(spark, folder, FREQ), FREQ), before)
+
+
+def keyword_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per keyword and web host, the records and clients, and whether the host's name explains the hits.
+
+    Clients are counted from one row per host and client, so no task holds all
+    clients of a common host.
+    """
+    recs = job_records(spark, folder, FREQ).withColumn("host", host("record_lc"))
+    reach = analytics.keyword_reach(clients.keyword_counts(recs, FREQ, by=("host", "client_id")), by=("host",))
+    return reach.select("keyword", "host", "n_records", "n_clients", F.col("host").contains(F.col("keyword")).alias("in_host"))
+
+
 # ---------------------------------------------------------------- estimates
 
 
