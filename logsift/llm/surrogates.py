@@ -20,7 +20,6 @@ import hashlib
 import re
 import unicodedata
 from collections.abc import Iterator
-from functools import cache
 
 import pandas as pd
 import pyarrow as pa
@@ -45,9 +44,10 @@ _LINKS = r"(?:(?:(?:von|van)(?: de[nrm])?|ter|de(?: l[aeo]s?)?|del|della|di|da|d
 _NOT_TITLE = rf"(?!(?:{_TITLES})\b)"
 _NAME = (rf"{_LINKS}{_NOT_TITLE}(?:[^\W\d_a-zа-я]{_WORD}|{_INITIAL})"
          rf"(?:(?:[ -]|(?<=\.)){_LINKS}{_NOT_TITLE}(?:{_BIG}{_WORD}|{_INITIAL}))*")
-# Kinds in the order in which they claim text.  Each looks at the next character first, which is much faster.
+# Kinds in the order in which they claim text.  Each looks at the next character first, which is much faster,
+# or, as the part of an email before the @ has 64 characters at most, at those before.
 PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "email": r"(?<![A-Za-z0-9._%+-]{64})[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "phone": r"(?=\+)(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)",
     "ip": r"(?=\d)(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "card": r"(?=[3-6])(?<!\d)[3-6](?:[ -]?\d){12,18}(?!\d)",
@@ -132,12 +132,17 @@ def _recoded(text: str, alphabets: tuple[str, ...], key: bytes, tweak: str) -> s
     return "".join(reversed(out))
 
 
-@cache
+#: Found once for each letter.  A plain dictionary goes to the executors along with the code.
+_RELATED: dict[str, str] = {}
+
+
 def _related(letter: str) -> str:
     """The letters like a small one among the 128 characters around it, which are of its script."""
-    first, kind = ord(letter) & ~127, unicodedata.category(letter)
-    return "".join(c for c in map(chr, range(first, first + 128))
-                   if c == letter or unicodedata.category(c) == kind and c.upper().lower() == c)
+    if letter not in _RELATED:
+        first, kind = ord(letter) & ~127, unicodedata.category(letter)
+        _RELATED[letter] = "".join(c for c in map(chr, range(first, first + 128))
+                                   if c == letter or unicodedata.category(c) == kind and c.upper().lower() == c)
+    return _RELATED[letter]
 
 
 def _renamed(part: str, key: bytes, tweak: str, longer: int) -> str:
