@@ -44,10 +44,10 @@ _LINKS = r"(?:(?:(?:von|van)(?: de[nrm])?|ter|de(?: l[aeo]s?)?|del|della|di|da|d
 _NOT_TITLE = rf"(?!(?:{_TITLES})\b)"
 _NAME = (rf"{_LINKS}{_NOT_TITLE}(?:[^\W\d_a-zа-я]{_WORD}|{_INITIAL})"
          rf"(?:(?:[ -]|(?<=\.)){_LINKS}{_NOT_TITLE}(?:{_BIG}{_WORD}|{_INITIAL}))*")
-# Kinds in the order in which they claim text.  Each looks at the next character first, which is much faster,
-# or, as the part of an email before the @ has 64 characters at most, at those before.
+# Kinds in the order in which they claim text.  Each looks at the next character first, which is much faster.
+# Before the @ an email has 64 characters at most, so long runs of letters take no longer than other text.
 PATTERNS = {
-    "email": r"(?<![A-Za-z0-9._%+-]{64})[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "email": r"[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "phone": r"(?=\+)(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)",
     "ip": r"(?=\d)(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "card": r"(?=[3-6])(?<!\d)[3-6](?:[ -]?\d){12,18}(?!\d)",
