@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from logsift.functions import log_day
 from logsift.operators import clients
 from logsift.plans.jobs import EXC, FREQ, INC, job_records
-from logsift.plans.workspace import new_folder
+from logsift.plans.workspace import new_folder, remove_folder
 from logsift.sources import tables
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
@@ -102,11 +102,7 @@ class TotalsTable:
         replaced = self._made & (set(before.values()) - set(now.values()))
         self._made = (self._made - replaced) | {now[b] for b in touched}
         for folder in [*replaced, f"{version}-delta"]:
-            self._remove(folder)
-
-    def _remove(self, folder: str) -> None:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            remove_folder(self.spark, folder)
 
 
 def add_counts(keys: Sequence[str], extra: Sequence = ()) -> Merge:

@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logsift.functions import EXCLUDE_KEYWORDS, FREQUENCY_KEYWORDS, INCLUDE_KEYWORDS, log_day
 from logsift.operators import clients, records
+from logsift.plans.workspace import remove_folder
 
 FREQ = FREQUENCY_KEYWORDS
 INC = INCLUDE_KEYWORDS
@@ -100,22 +101,60 @@ def read_kept_clients(spark: SparkSession, sink: str) -> DataFrame:
 
 def daily_keyword_counts_stream(lines: DataFrame, sink: str, checkpoint: str,
                                 close_after_days: int = 3) -> StreamingQuery:
-    """Per (log day, keyword) counts; a day closes ``close_after_days`` after it starts.
+    """Per (log day, keyword) counts; a day's counts are emitted once, when it closes.
 
-    Rows arriving (by ingest_ts) after their day closed are dropped, so a
-    day's row is final once arrivals pass its closing time.  The state holds
-    one row per day.
+    A day closes ``close_after_days`` after it starts, by the clock of arrivals (the
+    latest ingest_ts seen), so files must be read in arrival order.  Lines that arrive
+    from then on don't count.  When the input has ended, ``close_open_days`` emits the rest.
+
+    Each batch writes one small folder: the days it closed, and the open days with their
+    counts so far, from which the next batch goes on.  A replayed batch overwrites its
+    own folder, so nothing is lost or counted twice.
     """
-    recs = records.keyword_records(lines, FREQ, keep=("file_name", "ingest_ts"))
-    day = log_day("file_name")
-    closes = F.date_add(day, close_after_days).cast("timestamp_ntz")
-    on_time = recs.where(F.col("ingest_ts") < closes).withColumn("log_day", day)
-    counts = clients.keyword_counts(on_time, FREQ, by=("log_day",))
-    return _start_changes(counts, sink, checkpoint, "daily_keyword_counts_stream")
+    made: set[str] = set()
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = spark.read.schema(_DAYS).parquet(_open_days(sink, batch_id - 1)) if batch_id else spark.createDataFrame([], _DAYS)
+        known, latest = before.agg(F.max("clock")).first()[0], batch.agg(F.max("ingest_ts")).first()[0]
+        clock = max(filter(None, (known, latest)), default=None)
+        closes = F.date_add("log_day", close_after_days).cast("timestamp_ntz")
+        recs = records.keyword_records(batch, FREQ, keep=("file_name", "ingest_ts")).withColumn("log_day", log_day("file_name"))
+        on_time = recs.where((F.col("ingest_ts") < closes) & (F.lit(known).isNull() | (closes > F.lit(known))))
+        counts = clients.keyword_counts(on_time, FREQ, by=("log_day",))
+        days = clients.sum_counts(before.where("log_day is not null").select(*counts.columns).union(counts), ("log_day", "keyword"))
+        # One more row keeps the clock when no day is open.
+        rows = days.union(spark.createDataFrame([(None, None, 0)], days.schema)).select(
+            "*", F.lit(clock).cast("timestamp_ntz").alias("clock"), F.coalesce(closes <= F.lit(clock), F.lit(False)).alias("is_closed"))
+        rows.coalesce(1).write.mode("overwrite").partitionBy("is_closed").parquet(f"{sink}/batch_id={batch_id}")
+        # The batch before has been committed, so what it began with isn't needed any more.
+        made.add(_open_days(sink, batch_id))
+        if _open_days(sink, batch_id - 2) in made:
+            remove_folder(spark, _open_days(sink, batch_id - 2))
+
+    return (lines.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
+            .queryName("daily_keyword_counts_stream").start())
+
+
+_DAYS = "log_day date, keyword string, n_records bigint, clock timestamp_ntz"
+
+
+def _open_days(sink: str, batch_id: int) -> str:
+    return f"{sink}/batch_id={batch_id}/is_closed=false"
 
 
 def read_daily_keyword_counts(spark: SparkSession, sink: str) -> DataFrame:
-    return read_changes(spark, sink, ("log_day", "keyword"), ("n_records",))
+    """The counts of the days closed so far."""
+    days = spark.read.schema(f"{_DAYS}, batch_id long, is_closed boolean").parquet(sink)
+    return days.where("is_closed").select("log_day", "keyword", "n_records")
+
+
+def close_open_days(spark: SparkSession, sink: str) -> None:
+    """Emit the days still open, once no more input will come.  Doing so again changes nothing."""
+    days = spark.read.schema(f"{_DAYS}, batch_id long, is_closed boolean").parquet(sink)
+    last = days.where("batch_id >= 0").agg(F.max("batch_id")).first()[0]
+    rest = days.where((F.col("batch_id") == last) & ~F.col("is_closed") & F.col("log_day").isNotNull())
+    rest.select("log_day", "keyword", "n_records", "clock").coalesce(1).write.mode("overwrite").parquet(f"{sink}/batch_id=-1/is_closed=true")
 
 
 def windowed_keyword_hits_stream(lines: DataFrame, sink: str, checkpoint: str, length: str,

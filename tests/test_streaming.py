@@ -38,3 +38,30 @@ def test_hourly_windows_begin_on_whole_hours(spark, scratch, zone):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert sorted(map(tuple, rows)) == [
         ("2024-05-01 00:00:00", "qunar", 1), ("2024-05-01 10:00:00", "qunar", 3), ("2024-05-01 23:00:00", "qunar", 1)]
+
+
+def test_each_day_is_emitted_once_when_it_closes(spark, scratch):
+    """Made-up arrivals of three log days, with a restart between any two files."""
+    schema = "file_name string, byte_offset long, line string, ingest_ts timestamp_ntz"
+    files = [
+        [("01", "2024-05-01 10:00:00"), ("02", "2024-05-02 10:00:00")],
+        [("01", "2024-05-03 23:59:59"), ("02", "2024-05-03 12:00:00")],
+        [("01", "2024-05-04 00:00:00"), ("03", "2024-05-04 01:00:00")],  # the first day closes, and its last line is late
+        [("01", "2024-05-03 08:00:00"), ("02", "2024-05-04 02:00:00")],  # a file out of order can't open it again
+        [("03", "2024-05-05 00:00:00")],
+    ]
+    seen = []
+    for n, rows in enumerate(files):
+        (spark.createDataFrame([(f"c/2024-05-{day}/{n}", i, f"x|{CLIENT}|qunar", t) for i, (day, t) in enumerate(rows)],
+                               "file_name string, byte_offset long, line string, t string")
+         .select("file_name", "byte_offset", "line", F.col("t").cast("timestamp_ntz").alias("ingest_ts"))
+         .coalesce(1).write.parquet(f"{scratch}/landing/file-{n}"))
+        query = jobs.daily_keyword_counts_stream(jobs.read_landed_lines(spark, f"{scratch}/landing/*", schema), f"{scratch}/sink", f"{scratch}/checkpoint")
+        query.processAllAvailable()
+        query.stop()
+        seen.append(sorted((str(r.log_day)[8:], r.n_records) for r in jobs.read_daily_keyword_counts(spark, f"{scratch}/sink").collect()))
+    assert seen == [[], [], [("01", 2)], [("01", 2)], [("01", 2), ("02", 3)]]
+    for _ in range(2):
+        jobs.close_open_days(spark, f"{scratch}/sink")
+        found = jobs.read_daily_keyword_counts(spark, f"{scratch}/sink").collect()
+        assert sorted((str(r.log_day)[8:], r.keyword, r.n_records) for r in found) == [("01", "qunar", 2), ("02", "qunar", 3), ("03", "qunar", 2)]
