@@ -7,7 +7,8 @@ Aggregating queries run in update mode: Spark's state store holds the running
 counts, and each micro-batch's changed rows are written by ``foreachBatch``
 into a change table partitioned by batch id.  A replayed batch overwrites its
 own partition, so the sink is exactly-once, and the current result is the
-latest row per key (``read_changes``).  Stateless queries append to a Parquet
+latest row per key (``read_changes``).  From time to time the changes so far are
+merged into one table, so that reading doesn't take longer with every batch.  Stateless queries append to a Parquet
 file sink, whose commit log is exactly-once by itself.
 
 For large state, set ``spark.sql.streaming.stateStore.providerClass`` to the
@@ -16,8 +17,10 @@ RocksDB provider before starting a query.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,6 +33,9 @@ FREQ = FREQUENCY_KEYWORDS
 INC = INCLUDE_KEYWORDS
 EXC = EXCLUDE_KEYWORDS
 
+#: Batches after which a change table is merged.
+MERGE_EVERY = 50
+
 
 def arrival_time(lines: DataFrame) -> DataFrame:
     """Add ``arrived``: ingest_ts as a TIMESTAMP, the type watermarks need.
@@ -53,23 +59,58 @@ def read_landed_lines(spark: SparkSession, path: str, schema, files_per_batch: i
 
 # ------------------------------------------------------------ change tables
 
-def _write_changes(path: str):
+def _start_changes(updates: DataFrame, sink: str, checkpoint: str, name: str, keys: Sequence[str], merge_every: int = MERGE_EVERY) -> StreamingQuery:
+    made: dict[int, str] = {}
+
     def write(batch: DataFrame, batch_id: int) -> None:
         # Overwriting the batch's own partition makes a replayed batch harmless.
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-    return write
+        made[batch_id] = f"{sink}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(made[batch_id])
+        if batch_id and batch_id % merge_every == 0:
+            before, _ = _merged(batch.sparkSession, sink)
+            _merge_changes(batch.sparkSession, sink, keys, batch_id - 1)
+            # A query that began before this merge may still read what the last one left.
+            for old in [b for b in made if b <= before]:
+                remove_folder(batch.sparkSession, made.pop(old))
+
+    return (updates.writeStream.outputMode("update").foreachBatch(write)
+            .option("checkpointLocation", checkpoint).queryName(name).start())
 
 
-def _start_changes(updates: DataFrame, sink: str, checkpoint: str, name: str) -> StreamingQuery:
-    return (updates.writeStream.outputMode("update").foreachBatch(_write_changes(sink))
-            .option("checkpointLocation", checkpoint).queryName(name).start())
+def _merged(spark: SparkSession, sink: str) -> tuple[int, str | None]:
+    """The last batch that is merged, and the folder of the merged rows."""
+    try:
+        last = spark.read.schema("upto long, folder string").parquet(f"{sink}/_merges").orderBy(F.desc("upto"), "folder").first()
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = None
+    return (last["upto"], last["folder"]) if last else (-1, None)
+
+
+def _latest(spark: SparkSession, sink: str, keys: Sequence[str], upto: int | None = None) -> DataFrame:
+    """The latest row for each key, from the merged rows and the batches after them."""
+    before, folder = _merged(spark, sink)
+    rows = spark.read.parquet(sink).where(F.col("batch_id") > before)
+    if upto is not None:
+        rows = rows.where(F.col("batch_id") <= upto)
+    if folder:
+        rows = rows.unionByName(spark.read.parquet(folder).withColumn("batch_id", F.lit(before)))
+    values = [c for c in rows.columns if c not in (*keys, "batch_id")]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def _merge_changes(spark: SparkSession, sink: str, keys: Sequence[str], upto: int) -> None:
+    """Write the rows as they were after a batch, and only then name them as merged."""
+    folder = f"{sink}/_merged/{upto}-{uuid.uuid4().hex[:8]}"
+    _latest(spark, sink, keys, upto).write.parquet(folder)
+    spark.createDataFrame([(upto, folder)], "upto long, folder string").coalesce(1).write.mode("append").parquet(f"{sink}/_merges")
 
 
 def read_changes(spark: SparkSession, sink: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """The current table behind a change sink: the latest row for each key."""
-    changes = spark.read.parquet(sink)
-    latest = F.max_by(F.struct(*values), "batch_id").alias("_v")
-    return changes.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    return _latest(spark, sink, keys).select(*keys, *values)
 
 
 # ---------------------------------------------------------------- the jobs
@@ -77,7 +118,7 @@ def read_changes(spark: SparkSession, sink: str, keys: Sequence[str], values: Se
 def keyword_frequency_stream(lines: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
     """Per-client keyword counts, updated after each micro-batch."""
     counts = clients.keyword_counts(records.keyword_records(lines, FREQ), FREQ)
-    return _start_changes(counts, sink, checkpoint, "keyword_frequency_stream")
+    return _start_changes(counts, sink, checkpoint, "keyword_frequency_stream", ("client_id", "keyword"))
 
 
 def read_keyword_frequency(spark: SparkSession, sink: str) -> DataFrame:
@@ -91,7 +132,7 @@ def find_and_exclude_stream(lines: DataFrame, sink: str, checkpoint: str) -> Str
     was kept retracts it from the kept list.
     """
     summary = clients.summarize_clients(records.keyword_records(lines, [*INC, *EXC]), INC, EXC)
-    return _start_changes(summary, sink, checkpoint, "find_and_exclude_stream")
+    return _start_changes(summary, sink, checkpoint, "find_and_exclude_stream", ("client_id",))
 
 
 def read_kept_clients(spark: SparkSession, sink: str) -> DataFrame:
@@ -172,7 +213,7 @@ def windowed_keyword_hits_stream(lines: DataFrame, sink: str, checkpoint: str, l
     # of finished windows is evicted.
     counts = clients.keyword_counts(recs.withColumn("window", win), FREQ, by=("window",))
     out = counts.select(_without_zone("window.start").alias("window_start"), "keyword", "n_records")
-    return _start_changes(out, sink, checkpoint, f"keyword_hits_{length}_{slide}".replace(" ", ""))
+    return _start_changes(out, sink, checkpoint, f"keyword_hits_{length}_{slide}".replace(" ", ""), ("window_start", "keyword"))
 
 
 def read_windowed_keyword_hits(spark: SparkSession, sink: str) -> DataFrame:

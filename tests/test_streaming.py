@@ -65,3 +65,20 @@ def test_each_day_is_emitted_once_when_it_closes(spark, scratch):
         jobs.close_open_days(spark, f"{scratch}/sink")
         found = jobs.read_daily_keyword_counts(spark, f"{scratch}/sink").collect()
         assert sorted((str(r.log_day)[8:], r.keyword, r.n_records) for r in found) == [("01", "qunar", 2), ("02", "qunar", 3), ("03", "qunar", 2)]
+
+
+def test_merged_changes(spark, scratch, monkeypatch):
+    # Made-up visits: a client a batch, and a veto of the first client in the last one.
+    monkeypatch.setattr(jobs._start_changes, "__defaults__", (2,))
+    schema = "file_name string, byte_offset long, line string, ingest_ts timestamp_ntz"
+    for n in range(7):
+        lines = [f"x|{CLIENT}|{'ctrip' if n == 6 else 'qunar'}", f"x|{str(n) * 32}|ly"]
+        (spark.createDataFrame([(f"c/2024-05-01/{n}", i, x) for i, x in enumerate(lines)], "file_name string, byte_offset long, line string")
+         .withColumn("ingest_ts", F.lit("2024-05-01 10:00:00").cast("timestamp_ntz")).coalesce(1).write.parquet(f"{scratch}/landing/{n}"))
+        if n in (3, 5, 6):
+            query = jobs.find_and_exclude_stream(jobs.read_landed_lines(spark, f"{scratch}/landing/*", schema), f"{scratch}/sink", f"{scratch}/checkpoint")
+            query.processAllAvailable()
+            query.stop()
+            kept = {r.client_id[0]: r.n_records for r in jobs.read_kept_clients(spark, f"{scratch}/sink").collect()}
+            assert kept == {str(i): 1 for i in range(n + 1)} | ({"A": n + 1} if n < 6 else {})
+    assert jobs._merged(spark, f"{scratch}/sink")[0] == 5
