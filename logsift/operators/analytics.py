@@ -1,7 +1,7 @@
 """Client and keyword analytics built on the per-client keyword counts.
 
-Every operator aggregates with partial (map-side) aggregation first.  Ranking
-is split so that no single task ever sorts all clients of a keyword.
+Every operator aggregates with partial (map-side) aggregation first, and ranking
+passes on only the best rows of each task, so no task ever sorts all clients of a keyword.
 """
 
 from __future__ import annotations
@@ -68,19 +68,14 @@ def single_site_clients(records: DataFrame, keywords: Sequence[str]) -> DataFram
                                               count.alias("n_records"))
 
 
-def top_clients_per_group(counts: DataFrame, group: str, k: int, buckets: int = 64) -> DataFrame:
+def top_clients_per_group(counts: DataFrame, group: str, k: int) -> DataFrame:
     """Per group, the k clients with most records; ties go to the smaller client id by bytes.
 
-    Ranking runs in two rounds so no task sorts a whole group: first within
-    (group, bucket of client id) slices, keeping k per slice, then over the at
-    most ``buckets * k`` survivors of each group.  Exact, because a group's top
-    k is always among the top k of the slice it falls in.
+    As the rank is limited, Spark keeps only the k best rows per group of each task
+    before it shuffles by group, so a group with most of the clients is no hot spot.
     """
     order = [F.col("n_records").desc(), F.col("client_id").asc()]
-    sliced = counts.withColumn("_slice", F.pmod(F.xxhash64("client_id"), F.lit(buckets)))
-    first = (sliced.withColumn("_r", F.row_number().over(Window.partitionBy(group, "_slice").orderBy(*order)))
-             .where(F.col("_r") <= k).drop("_r", "_slice"))
-    ranked = first.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
+    ranked = counts.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
     return ranked.where(F.col("rank") <= k).select(group, "rank", "client_id", "n_records")
 
 

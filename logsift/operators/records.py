@@ -26,12 +26,13 @@ def record_pairs(line: Column | str) -> Column:
     return F.transform(split_records(line), lambda r: F.struct(r.alias("record"), F.lower(r).alias("record_lc")))
 
 
-def explode_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def explode_records(lines: DataFrame, line_col: str = "line", lower: bool = True) -> DataFrame:
     """One row per record of each line.
 
     Adds ``record_index`` (1-based position among the line's records),
     ``record`` and ``record_lc`` (the record lower-cased, which every keyword
     test reads) and drops the line itself.  Null and blank lines give no row.
+    Jobs without a keyword test leave ``record_lc`` out with ``lower=False``.
 
     Each record is lower-cased once, inside the generator: a projected
     ``lower(record)`` would be inlined by Catalyst into every pushed-down
@@ -40,6 +41,9 @@ def explode_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
     of the line holds non-ASCII text.
     """
     keep = [c for c in lines.columns if c != line_col]
+    if not lower:
+        found = lines.select(*keep, F.posexplode(split_records(line_col)).alias("_pos", "record"))
+        return found.select(*keep, (F.col("_pos") + 1).cast("int").alias("record_index"), "record")
     return lines.select(*keep, F.posexplode(record_pairs(line_col)).alias("_pos", "_rec")).select(
         *keep,
         (F.col("_pos") + 1).cast("int").alias("record_index"),

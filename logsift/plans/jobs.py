@@ -49,10 +49,10 @@ def job_records(spark: SparkSession, folder: str, kws: Sequence[str], keep: Sequ
     return records.keyword_records(src, kws, keep=keep, fail_on_malformed=strict)
 
 
-def valid_records(spark: SparkSession, folder: str, keep: Sequence[str] = ("file_name", "byte_offset")) -> DataFrame:
+def valid_records(spark: SparkSession, folder: str, keep: Sequence[str] = ("file_name", "byte_offset"), lower: bool = True) -> DataFrame:
     """Every record of visible lines with a valid client id, hit or not."""
     lines = records.visible_lines(tables.access_lines(spark, folder)).select(*keep, "line")
-    return records.filter_valid_clients(records.extract_client_id(records.explode_records(lines)))
+    return records.filter_valid_clients(records.extract_client_id(records.explode_records(lines, lower=lower)))
 
 
 def _stage(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
@@ -295,19 +295,19 @@ def tag_keywords(spark: SparkSession, folder: str) -> DataFrame:
 def explode_records(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record of the visible lines."""
     lines = records.visible_lines(tables.access_lines(spark, folder)).select("file_name", "byte_offset", "line")
-    return records.explode_records(lines).select("file_name", "byte_offset", "record_index", "record")
+    return records.explode_records(lines, lower=False).select("file_name", "byte_offset", "record_index", "record")
 
 
 def extract_client_id(spark: SparkSession, folder: str) -> DataFrame:
     """Every record's second field (null under two fields), not validated."""
     lines = records.visible_lines(tables.access_lines(spark, folder)).select("file_name", "byte_offset", "line")
-    return records.extract_client_id(records.explode_records(lines)).select(
+    return records.extract_client_id(records.explode_records(lines, lower=False)).select(
         "file_name", "byte_offset", "record_index", "client_id")
 
 
 def filter_valid_clients(spark: SparkSession, folder: str) -> DataFrame:
     """Every record whose client id is 32 ASCII letters or digits."""
-    return valid_records(spark, folder).select("file_name", "byte_offset", "record_index", "client_id")
+    return valid_records(spark, folder, lower=False).select("file_name", "byte_offset", "record_index", "client_id")
 
 
 def sum_counts(spark: SparkSession, folder: str) -> DataFrame:

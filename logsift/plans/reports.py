@@ -33,7 +33,7 @@ def invalid_client_id_report(spark: SparkSession, folder: str) -> DataFrame:
 def client_id_case_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Client ids seen in several letter-case spellings, with all their records."""
     lines = records.visible_lines(tables.access_lines(spark, folder)).select("line")
-    valid = records.filter_valid_clients(records.extract_client_id(records.explode_records(lines)))
+    valid = records.filter_valid_clients(records.extract_client_id(records.explode_records(lines, lower=False)))
     return quality.client_id_case_variants(valid)
 
 
@@ -105,8 +105,7 @@ def single_site_clients(spark: SparkSession, folder: str) -> DataFrame:
 def top_clients_per_keyword(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Per keyword, the k clients with the most matching records."""
     counts = clients.keyword_counts(job_records(spark, folder, FREQ), FREQ)
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return analytics.top_clients_per_group(counts, "keyword", k, buckets=buckets)
+    return analytics.top_clients_per_group(counts, "keyword", k)
 
 
 def top_kept_clients(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:

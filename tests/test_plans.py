@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from logsift.functions import EXCLUDE_KEYWORDS, FREQUENCY_KEYWORDS, INCLUDE_KEYWORDS
-from logsift.operators import clients, records
+from logsift.operators import analytics, clients, records
 from logsift.sources import tables
 
 
@@ -24,6 +24,12 @@ def test_frequency_and_exclusion_plans(spark, sf001):
         assert "ReadSchema: struct<file_name:string,line:string>" in text
 
 
+def test_ranking_is_limited_before_its_shuffle(spark, sf001):
+    counts = clients.keyword_counts(records.keyword_records(tables.access_lines(spark, sf001), FREQUENCY_KEYWORDS), FREQUENCY_KEYWORDS)
+    text = plan_text(analytics.top_clients_per_group(counts, "keyword", 10))
+    assert text.count("WindowGroupLimit") == 2 and text.count("Exchange") == 2, text
+
+
 def test_scan_reads_only_needed_columns(spark, sf001):
     lines = tables.access_lines(spark, sf001)
     df = clients.keyword_totals(records.keyword_records(lines, FREQUENCY_KEYWORDS), FREQUENCY_KEYWORDS)

@@ -82,3 +82,23 @@ def test_merged_changes(spark, scratch, monkeypatch):
             kept = {r.client_id[0]: r.n_records for r in jobs.read_kept_clients(spark, f"{scratch}/sink").collect()}
             assert kept == {str(i): 1 for i in range(n + 1)} | ({"A": n + 1} if n < 6 else {})
     assert jobs._merged(spark, f"{scratch}/sink")[0] == 5
+
+
+def test_counts_quarantine_and_copies_over_two_files(spark, scratch):
+    """Made-up lines; the second file repeats one of the first, and each file is read by a new query."""
+    schema = "file_name string, byte_offset long, line string, ingest_ts timestamp_ntz"
+    files = [[(0, f"x|{CLIENT}|qunar x|{CLIENT}|Qunar+ly"), (1, "elong"), (2, f"x|{CLIENT}|other")],
+             [(0, f"x|{CLIENT}|qunar x|{CLIENT}|Qunar+ly"), (3, f"only-ly x|{CLIENT}|ly"), (4, None)]]
+    for n, rows in enumerate(files):
+        (spark.createDataFrame([("c/2024-05-01/a", i, x) for i, x in rows], "file_name string, byte_offset long, line string")
+         .withColumn("ingest_ts", F.lit("2024-05-01 10:00:00").cast("timestamp_ntz")).coalesce(1).write.parquet(f"{scratch}/landing/{n}"))
+        for name, start in {"counts": jobs.keyword_frequency_stream, "bad": jobs.malformed_quarantine_stream,
+                            "lines": jobs.deduplicate_lines_stream}.items():
+            query = start(jobs.read_landed_lines(spark, f"{scratch}/landing/*", schema), f"{scratch}/{name}", f"{scratch}/{name}-log")
+            query.processAllAvailable()
+            query.stop()
+    counts = jobs.read_keyword_frequency(spark, f"{scratch}/counts").collect()
+    assert sorted((r.client_id, r.keyword, r.n_records) for r in counts) == [(CLIENT, "ly", 3), (CLIENT, "qunar", 4)]
+    bad = spark.read.parquet(f"{scratch}/bad").collect()
+    assert sorted((r.byte_offset, r.record_index, r.record) for r in bad) == [(1, 1, "elong"), (3, 1, "only-ly")]
+    assert sorted(r.byte_offset for r in spark.read.parquet(f"{scratch}/lines").collect()) == [0, 1, 2, 3, 4]
