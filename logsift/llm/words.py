@@ -16,6 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
+#: Bytes of text that are hashed at a time; hashing takes some 30 bytes of memory for each.
+PIECE_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _STEP = np.uint64(0x2545F4914F6CDD1D)
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -64,6 +66,29 @@ def _powers(base: int, size: int) -> np.ndarray:
     return out[:size]
 
 
+def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A polynomial of each word's bytes, from prefix sums over one piece of the text after another."""
+    size = min(PIECE_BYTES, len(data))
+    powers, back = _powers(_BASE, size), _powers(pow(_BASE, -1, 1 << 64), size + 1)
+    out, at = np.zeros(len(starts), np.uint64), 0
+    while at < len(starts):
+        first = int(starts[at])
+        to = int(np.searchsorted(ends, first + size, side="right"))
+        if to > at:
+            piece = data[first:ends[to - 1]]
+            sums = np.zeros(len(piece) + 1, np.uint64)
+            np.cumsum((piece.astype(np.uint64) + np.uint64(1)) * powers[:len(piece)], out=sums[1:])
+            begin = starts[at:to] - first
+            out[at:to] = (sums[ends[at:to] - first] - sums[begin]) * back[begin]
+        else:  # a word longer than a piece
+            to = at + 1
+            for i in range(first, int(ends[at]), size):
+                piece = data[i:min(i + size, int(ends[at]))].astype(np.uint64) + np.uint64(1)
+                out[at:to] += (piece * powers[:len(piece)]).sum(keepdims=True) * np.uint64(pow(_BASE, i - first, 1 << 64))
+        at = to
+    return out
+
+
 def find_words(texts: pa.Array, separators: np.ndarray, lower: bool = True) -> Words:
     """The words of each text; null has none.  lower: fold A-Z before hashing."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
@@ -84,11 +109,7 @@ def find_words(texts: pa.Array, separators: np.ndarray, lower: bool = True) -> W
     begins[at], stops[last] = inside[at], inside[last]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
 
-    # Prefix sums of a polynomial give every word's hash without visiting it.
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, len(data))[:len(data)], out=sums[1:])
-    back = _powers(pow(_BASE, -1, 1 << 64), len(data) or 1)
-    hashes = mix((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
+    hashes = mix(_hashes(data, starts, ends) + (ends - starts).astype(np.uint64))
     return Words(data, offsets, starts, ends, hashes, np.searchsorted(starts, offsets))
 
 
