@@ -11,8 +11,8 @@ one block after another and carry along what they have hit so far.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -34,39 +34,50 @@ _ARROW = {"n_words": pa.int64(), "n_hit": pa.int64(), "items": pa.list_(pa.strin
 
 
 class TestWindows:
-    """The windows of a block of test items, by length and hash."""
+    """The windows of a block of test items, in arrays that take about eight times the items' text.
+
+    by_size: for each length, the different windows in the order of their hashes, the
+    first word of each, where its items begin in the list that follows, and that list.
+    """
 
     __test__ = False
 
     def __init__(self, items: list[tuple[object, str | None]], window: int):
-        found = find_words(pa.array([text for _, text in items], pa.string()), NOT_ALPHANUMERIC)
-        by_length: dict[int, dict[int, dict[bytes, set[str]]]] = defaultdict(lambda: defaultdict(dict))
-        for (item, _), a, b in zip(items, found.first[:-1], found.first[1:], strict=True):
-            if b > a:
-                size = min(window, int(b - a))
-                for at, key in enumerate(windows(found.hashes[a:b], size).tolist(), int(a)):
-                    owners = by_length[size][key].setdefault(_words_at(found, at, size), set())
-                    if item is not None:
-                        owners.add(str(item))
-        self.by_length = {size: dict(keys) for size, keys in by_length.items()}
-        self.sorted = {size: np.sort(np.fromiter(keys, np.uint64, len(keys))) for size, keys in by_length.items()}
-        self.seen = {}
-        for size, keys in self.sorted.items():
+        words = find_words(pa.array([text for _, text in items], pa.string()), NOT_ALPHANUMERIC)
+        self.names = [None if item is None else str(item) for item, _ in items]
+        lengths = np.diff(words.first)
+        sizes, owner = np.minimum(lengths, window), np.repeat(np.arange(len(items), dtype=np.int32), lengths)
+        self.by_size, self.seen = {}, {}
+        for size in np.unique(sizes[sizes > 0]).tolist():
+            keys = windows(words.hashes, size)
+            at = np.flatnonzero((owner[:len(keys)] == owner[size - 1:]) & (sizes[owner[:len(keys)]] == size))
+            at = at[np.argsort(keys[at], kind="stable")]
+            keys = keys[at]
+            new = np.ones(len(at), bool)
+            for i in (np.flatnonzero(keys[1:] == keys[:-1]) + 1).tolist():
+                new[i] = _words_at(words, at[i], size) != _words_at(words, at[i - 1], size)
+            begins = np.flatnonzero(new)
+            self.by_size[size] = keys[begins], at[begins], np.append(begins, len(at)), owner[at]
             self.seen[size] = np.zeros(1 << 20, bool)
             self.seen[size][keys >> np.uint64(44)] = True
+        self.words = replace(words, hashes=words.hashes[:0])
 
     def hits(self, words: Words) -> Iterator[tuple[int, int, set[str]]]:
         """First word, length and items of every window that occurs in the texts."""
         text_of = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
-        for size, keys in self.sorted.items():
+        for size, (keys, firsts, begins, owners) in self.by_size.items():
             found = windows(words.hashes, size)
             at = np.flatnonzero(self.seen[size][found >> np.uint64(44)])
             at = at[text_of[at] == text_of[at + size - 1]]
-            place = np.minimum(np.searchsorted(keys, found[at]), len(keys) - 1)
-            for i in at[keys[place] == found[at]].tolist():
-                owners = self.by_length[size][int(found[i])].get(_words_at(words, i, size))
-                if owners is not None:
-                    yield i, size, owners
+            low, high = (np.searchsorted(keys, found[at], side) for side in ("left", "right"))
+            named: dict[int, set[str]] = {}
+            for i in np.flatnonzero(low < high).tolist():
+                own = _words_at(words, at[i], size)
+                for k in range(low[i], high[i]):
+                    if own == _words_at(self.words, firsts[k], size):
+                        if k not in named:
+                            named[k] = {self.names[x] for x in owners[begins[k]:begins[k + 1]]} - {None}
+                        yield int(at[i]), size, named[k]
 
 
 def _words_at(words: Words, at: int, size: int) -> bytes:
