@@ -6,7 +6,8 @@ lie in any store the cluster uses, and a task that fails leaves nothing behind:
     blocks      documents in the order of their ids, packed into blocks.  `data`
                 holds one zstandard frame per document; `index` says for each
                 document where its frame begins in `data`, how long it is, how many
-                ids it has and how many ids of the same part come before it.
+                ids it has and how many ids of the same part come before it.  `first_id`
+                and `last_id` let a reader skip all blocks but the one it needs.
     parts       per part of the order, the ids in all parts before it
     dictionary  the zstandard dictionary that every frame shares, and its SHA-256,
                 which each block names too
@@ -44,11 +45,13 @@ SAMPLE_CHARS = 20_000
 DICTIONARY_BYTES = 64 << 10
 #: A block is closed once it holds so many bytes.
 BLOCK_BYTES = 4 << 20
+#: Blocks are written as Parquet pages of their own, so that one can be read without its neighbours.
+_PAGES = {"parquet.page.row.count.limit": 1, "parquet.page.size.row.check.min": 1, "parquet.block.size.row.check.min": 1}
 #: Words whose ids a task remembers.
 REMEMBERED_WORDS = 2_000_000
 
 _INDEX = "array<struct<doc_id: long, offset: long, length: long, n_tokens: long, start: long>>"
-_BLOCKS = f"part int, block int, dictionary string, width int, index {_INDEX}, data binary"
+_BLOCKS = f"part int, block int, first_id long, last_id long, dictionary string, width int, index {_INDEX}, data binary"
 
 
 class WordEncoder:
@@ -152,7 +155,7 @@ def write_archive(docs: DataFrame, path: str, tokenizer_file: str, *, end_id: in
         frames = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(shared) if shared else None,
                                           write_content_size=True, write_dict_id=False)
         schema = pa.schema([
-            ("part", pa.int32()), ("block", pa.int32()), ("dictionary", pa.string()), ("width", pa.int32()),
+            ("part", pa.int32()), ("block", pa.int32()), ("first_id", pa.int64()), ("last_id", pa.int64()), ("dictionary", pa.string()), ("width", pa.int32()),
             ("index", pa.list_(pa.struct([(c, pa.int64()) for c in ("doc_id", "offset", "length", "n_tokens", "start")]))),
             ("data", pa.binary())])
         part, block, start, size = 0, 0, 0, 0
@@ -160,8 +163,10 @@ def write_archive(docs: DataFrame, path: str, tokenizer_file: str, *, end_id: in
         data: list[bytes] = []
 
         def close() -> pa.RecordBatch:
-            return pa.RecordBatch.from_pylist([{"part": part, "block": block, "dictionary": name, "index": index,
-                                                "width": width, "data": b"".join(data)}], schema)
+            known = [x["doc_id"] for x in index if x["doc_id"] is not None] or [None]
+            return pa.RecordBatch.from_pylist([{
+                "part": part, "block": block, "first_id": known[0], "last_id": known[-1], "dictionary": name,
+                "width": width, "index": index, "data": b"".join(data)}], schema)
 
         for whole in batches:
             for batch in slices(whole, "text"):
@@ -180,7 +185,7 @@ def write_archive(docs: DataFrame, path: str, tokenizer_file: str, *, end_id: in
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (docs.repartitionByRange(n, "doc_id").sortWithinPartitions("doc_id")
      .select(F.spark_partition_id().alias("part"), "doc_id", "text")
-     .mapInArrow(pack, _BLOCKS).write.parquet(f"{path}/blocks"))
+     .mapInArrow(pack, _BLOCKS).write.options(**_PAGES).parquet(f"{path}/blocks"))
 
     # One row per part, thus as many as the write had tasks.
     sizes = (spark.read.parquet(f"{path}/blocks").select("part", F.inline("index"))
@@ -220,10 +225,16 @@ def read_archive(spark: SparkSession, path: str, *, ids: bool = True) -> DataFra
     return blocks.join(F.broadcast(parts), "part").mapInArrow(unpack, schema)
 
 
+def frames_of(spark: SparkSession, path: str, doc_id: int) -> DataFrame:
+    """The compressed frames of a document and the bytes of an id: width, frame.  Other blocks are skipped."""
+    blocks = spark.read.parquet(f"{path}/blocks").where((F.col("first_id") <= doc_id) & (F.col("last_id") >= doc_id))
+    return (blocks.select("width", "data", F.inline("index")).where(F.col("doc_id") == doc_id)
+            .select("width", F.expr("substring(data, int(offset) + 1, int(length))").alias("frame")))
+
+
 def read_document(spark: SparkSession, path: str, doc_id: int) -> list[int]:
-    """The ids of one document, with its end id, reading no other frame; [] if there is none."""
-    found = (spark.read.parquet(f"{path}/blocks").select("width", "data", F.inline("index")).where(F.col("doc_id") == doc_id)
-             .select("width", F.expr("substring(data, int(offset) + 1, int(length))").alias("frame")).first())
+    """The ids of one document, with its end id, from its block alone; [] if there is none."""
+    found = frames_of(spark, path, doc_id).first()
     if found is None:
         return []
     shared = bytes(spark.read.parquet(f"{path}/dictionary").first()["data"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import plain
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from logsift.llm import (
     surrogates,
     token_archive,
     url_filter,
+    words,
 )
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -59,6 +61,18 @@ def test_contamination_in_blocks(spark):
             (1, 6, ("one", "three")), (2, 2, ("two",)), (3, 0, ()), (4, 0, ()), (4, 0, ())]
 
 
+@pytest.mark.parametrize("piece", [7, 1 << 18])
+def test_words_are_hashed_alike_in_any_piece(monkeypatch, piece):
+    # Made-up texts with a word longer than a piece.
+    texts = pa.array(["One two  three", None, "", f"two {'x' * 300_000} one", "é\tthree"])
+    monkeypatch.setattr(words, "PIECE_BYTES", piece)
+    found = words.find_words(texts, words.WHITE_SPACE)
+    own = [found.text(i) for i in range(len(found.hashes))]
+    assert own == [b"one", b"two", b"three", b"two", b"x" * 300_000, b"one", "é".encode(), b"three"]
+    assert found.hashes[0] == found.hashes[5] and found.hashes[1] == found.hashes[3] and found.hashes[2] == found.hashes[7]
+    assert len(set(found.hashes.tolist())) == 5 and found.first.tolist() == [0, 3, 3, 3, 6, 8]
+
+
 def test_large_family_in_several_subtrees(spark):
     # Made-up near copies: each differs from the first in one word.
     base = [f"w{i}" for i in range(60)]
@@ -102,8 +116,6 @@ def test_mixed_languages():
     # Made-up sentences.
     model = language_id.learn([("the cat and the dog with the house", "en"), ("der hund und die katze mit dem haus", "de"),
                                ("кот и собака", "ru")])
-    import pyarrow as pa
-
     texts = pa.record_batch({"text": pa.array(["the dog and the house die katze und der hund mit dem haus", "собака", "12", None])})
     lang, score, spans = language_id._label(texts, model, 2.0)
     assert lang.to_pylist()[1:] == ["ru", "und", "und"] and score.to_pylist()[2:] == [0, 0]
@@ -182,6 +194,18 @@ def test_archive_gives_single_documents(spark, scratch):
     assert rows[3] == [2] and token_archive.read_document(spark, path, 5) == rows[5] and token_archive.read_document(spark, path, 1) == []
 
 
+def test_one_document_costs_one_block(spark, scratch):
+    # Made-up texts in small blocks, several to a file.
+    docs = spark.range(400).selectExpr("id as doc_id", "concat('text ', id) as text")
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_archive.write_archive(docs, f"{scratch}/archive", file, end_id=2, block_bytes=100)
+    blocks = spark.read.parquet(f"{scratch}/archive/blocks").count()
+    found = token_archive.frames_of(spark, f"{scratch}/archive", 123)
+    assert blocks > 40 and len(found.collect()) == 1
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().apply(0)
+    assert scan.metrics().apply("numOutputRows").value() == 1
+
+
 STEPS = {
     "quality": lambda d: quality.keep_good(d), "similar": lambda d: similarity_join.keep_one_of_each(d),
     "contaminated": lambda d: decontamination.drop_contaminated(d, d.select(F.lit(1).alias("item_id"), "text").where("text = 'none'")),
