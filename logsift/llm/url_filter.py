@@ -5,11 +5,15 @@ Here all keys that will ever be asked for are known: those of the corpus.  So a
 filter holds the wrongly accepted ones, a third those listed keys that the second
 accepts, and so on until none is left.  Asking the filters in turn gives exact answers
 for every key of the corpus, from a few bits per listed key in each task's memory.
+
+Long lists are dealt to several such cascades by the hash of the key.  They are asked
+one after another, so a task never holds more than one.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +25,7 @@ from logsift.sources.tables import read_table
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 #: Hosts with one of these in a name of theirs belong to sites that nobody wants to learn from.
 UNWANTED_NAMES = ("ads", "bets", "casino", "pills", "spam")
-#: Most listed keys of the corpus for filters that each task holds: a few megabytes.  Beyond, URLs are joined.
+#: About the most listed keys of the corpus that one cascade holds: a few megabytes.
 MOST_LISTED = 2_000_000
 
 
@@ -84,12 +88,21 @@ class Cascade:
         return found
 
 
-def _joined(urls: DataFrame, listed: DataFrame) -> DataFrame:
-    """The rows with `asked` reduced to listed keys, for lists too long to hold."""
-    urls = staged(urls.withColumn("_row", F.monotonically_increasing_id()), "urls")
-    hits = (urls.select("_row", F.explode("asked").alias("key")).join(listed, "key").groupBy("_row")
-            .agg(F.collect_set("key").alias("_hits")))
-    return urls.join(hits, "_row", "left").withColumn("asked", F.coalesce("_hits", F.array().cast("array<string>"))).drop("_row", "_hits")
+def _only_listed(urls: DataFrame, keys: DataFrame, most_listed: int) -> DataFrame:
+    """The rows with `asked` reduced to listed keys.  keys: see Cascade."""
+    parts = max(1, -(-keys.where("listed").count() // most_listed))
+
+    def part_of(key: Column) -> Column:
+        return F.pmod(F.xxhash64(F.lit("part"), key), F.lit(parts))
+
+    def ask(urls: DataFrame, part: int) -> DataFrame:
+        cascade = Cascade(keys.where(part_of(F.col("key")) == part))
+        return urls.withColumn("asked", F.filter("asked", lambda key: (part_of(key) != part) | cascade.contains(key)))
+
+    urls = ask(urls, 0)
+    for part in range(1, parts):
+        urls = ask(staged(urls, "urls"), part)
+    return urls
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], sites: DataFrame, *, keep: list[str], url: str = "url",
@@ -119,11 +132,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], sites: DataFrame, *, kee
     corpus = urls.select(F.explode("asked").alias("key")).distinct()
     keys = staged(corpus.join(listed.withColumn("listed", F.lit(True)), "key", "left").select(
         "key", F.coalesce("listed", F.lit(False)).alias("listed")), "url-keys")
-    if keys.where("listed").count() <= most_listed:
-        cascade = Cascade(keys)
-        urls = urls.withColumn("asked", F.filter("asked", cascade.contains))
-    else:
-        urls = _joined(urls, listed)
+    urls = _only_listed(urls, keys, most_listed)
 
     fits = F.filter("asked", lambda k: ~k.startswith("site "))
     best = F.array_max(F.transform(fits, lambda k: F.struct(F.length(k).alias("length"), k.alias("key"))))["key"]
@@ -132,9 +141,9 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], sites: DataFrame, *, kee
         F.coalesce(F.substring("_best", 1, 5), F.when(F.size("asked") > 0, "block").otherwise("allow")).alias("verdict")))
 
 
-def url_report(spark: SparkSession, folder: str) -> DataFrame:
+def url_report(spark: SparkSession, folder: str, unwanted_names: Sequence[str] = UNWANTED_NAMES) -> DataFrame:
     """Which pages to take by their address; sites with a name of unwanted trades are listed as blocked."""
     pages = read_table(spark, folder, "pages")
     hosts = pages.select(url_parts(F.col("url"))[0].alias("host")).distinct()
-    unwanted = hosts.where(F.col("host").rlike(f"(^|[.-])({'|'.join(UNWANTED_NAMES)})([.-]|$)"))
+    unwanted = hosts.where(F.col("host").rlike(f"(^|[.-])({'|'.join(unwanted_names)})([.-]|$)"))
     return judge_urls(pages, RULES, unwanted, keep=["page_id"]).select("doc.page_id", "host", "path", "rule", "verdict")
