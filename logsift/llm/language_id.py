@@ -91,10 +91,14 @@ def learn(texts: list[tuple[str, str]]) -> LanguageModel:
 
 
 def _word_scores(words: Words, model: LanguageModel) -> np.ndarray:
-    sums = np.zeros((len(words.data) + 1, len(model.languages)))
-    np.cumsum(model.scores[_groups(words)], axis=0, out=sums[1:])
-    scores = sums[words.ends] - sums[words.starts]
-    return np.where(model.allowed[_scripts(words)], scores, _IMPOSSIBLE).astype(np.float32)
+    """How much each word speaks for each language, worked out for a piece of the texts at a time."""
+    found = [np.zeros((0, len(model.languages)), np.float32)]
+    for part in words.pieces():
+        sums = np.zeros((len(part.data) + 1, len(model.languages)))
+        np.cumsum(model.scores[_groups(part)], axis=0, out=sums[1:])
+        scores = sums[part.ends] - sums[part.starts]
+        found.append(np.where(model.allowed[_scripts(part)], scores, _IMPOSSIBLE).astype(np.float32))
+    return np.concatenate(found)
 
 
 def best_labels(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarray:
@@ -107,8 +111,8 @@ def best_labels(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.nda
     order = np.argsort(-lengths, kind="stable")
     begins, lengths = first[:-1][order], lengths[order]
     running = np.searchsorted(-lengths, -np.arange(lengths[0] if len(lengths) else 0), side="left")
-    came_from = np.empty(scores.shape, np.uint8)
-    own = np.arange(scores.shape[1], dtype=np.uint8)
+    own = np.arange(scores.shape[1], dtype=np.min_scalar_type(scores.shape[1]))
+    came_from = np.empty(scores.shape, own.dtype)
     last = np.zeros(len(lengths), np.int64)
     best = np.zeros((len(lengths), scores.shape[1]), np.float64)
     for step, n in enumerate(running.tolist()):

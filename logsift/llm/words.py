@@ -50,6 +50,17 @@ class Words:
     def text(self, word: int) -> bytes:
         return self.data[self.starts[word]:self.ends[word]].tobytes()
 
+    def pieces(self, most: int = SLICE_BYTES) -> Iterator[Words]:
+        """The words in runs that span so many bytes at most, or one longer word; texts may be cut."""
+        at = 0
+        while at < len(self.starts):
+            begin = self.starts[at]
+            to = max(at + 1, int(np.searchsorted(self.ends, begin + most, side="right")))
+            end = self.ends[to - 1]
+            yield Words(self.data[begin:end], np.unique(np.clip(self.offsets, begin, end)) - begin, self.starts[at:to] - begin,
+                        self.ends[at:to] - begin, self.hashes[at:to], np.clip(self.first - at, 0, to - at))
+            at = to
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values, one to one."""

@@ -117,3 +117,19 @@ def secrets(docs):
                  [(m.start(), 2, "hex", m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]]
         out[doc] = (*map(len, found), sha(",".join(f"{k}:{a}:{b}" for a, _, k, b in sorted(sum(found, [])))))
     return out
+
+
+def urls(pages, rules, unwanted):
+    def parts(url):
+        rest = (url or "").partition("://")[2]
+        host, path = re.match(r"([^/?#]*)([^?#]*)", rest).groups()
+        return folded(host), path
+
+    sites = {host for _, url in pages for host in [parts(url)[0]] if set(re.split("[.-]", host)) & set(unwanted)}
+    for page, url in pages:
+        host, path = parts(url)
+        names = host.split(".")
+        above = {".".join(names[i:]) for i in range(len(names))}
+        fits = [r for r in rules if r.partition("/")[0] in above and path.startswith("/" + r.partition("/")[2])]
+        best = max(fits, key=len, default=None)
+        yield page, host, path, best, rules[best] if best else "block" if above & sites else "allow"

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 
+import numpy as np
 import plain
 import pyarrow as pa
 import pytest
@@ -139,11 +141,65 @@ def test_urls(spark, odd_dir):
     sites = spark.createDataFrame([("casino.net",), (None,), ("casino.net",)], "host string")
     expected = [(1, "example.org/en/1", "block"), (2, "example.org/es/", "block"), (3, None, "allow"), (4, None, "block"),
                 (5, None, "allow"), (6, None, "allow"), (7, "com/de/", "block"), (7, "com/de/", "block")]
-    for most in (1000, 0):
+    for most in (1000, 2):
         found = url_filter.judge_urls(pages, url_filter.RULES, sites, keep=["page_id"], most_listed=most).collect()
         assert sorted((r.doc.page_id, r.rule, r.verdict) for r in found) == expected
 
 
+def test_odd_pages(spark, odd_dir):
+    pages = [tuple(r) for r in spark.read.parquet(f"{odd_dir}/pages.parquet").select("page_id", "url").collect()]
+    found = [tuple(r) for r in url_filter.url_report(spark, odd_dir).collect()]
+    assert sorted(found, key=str) == sorted(plain.urls(pages, url_filter.RULES, url_filter.UNWANTED_NAMES), key=str)
+
+
+def test_owners_of_secrets(spark):
+    # Made-up credentials: one copied by four owners, one of a single owner, one without an owner.
+    common, own, lost = (f"token = {x * 8}" for x in ("abc1", "xyz2", "pqr3"))
+    rows = [(i, f"see {common}", f"r{i}", f"o{i}") for i in range(4)] + [(4, own, "r4", "o4"), (5, own, "r5", "o4"), (6, lost, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, repository string, owner string")
+    found = secrets.find_secrets(docs, keep=["doc_id"], repository="repository", owner="owner", most_owners=2).collect()
+    spread = {r.doc.doc_id: {(s.owners, s.repositories, s.live) for s in r.secrets if s.kind == "assign"} for r in found}
+    assert spread == {i: {(4, 4, False)} for i in range(4)} | {4: {(1, 2, True)}, 5: {(1, 2, True)}, 6: {(0, 0, True)}}
+
+
+def test_best_labels_are_those_of_all_ways():
+    # Made-up scores for a few short texts and three languages.
+    rng = np.random.default_rng(4)
+    lengths = [5, 0, 1, 6, 3]
+    first, scores = np.concatenate([[0], np.cumsum(lengths)]), rng.normal(size=(sum(lengths), 3))
+    found = language_id.best_labels(scores, first, 0.8)
+    for a, b in zip(first[:-1], first[1:], strict=True):
+        ways = itertools.product(range(3), repeat=int(b - a))
+        best = max(ways, key=lambda w: sum(scores[a + i, k] for i, k in enumerate(w)) - 0.8 * sum(x != y for x, y in itertools.pairwise(w)))
+        assert tuple(found[a:b]) == best
+    many = np.zeros((3, 300))
+    many[[0, 1, 2], [299, 0, 299]] = 9
+    assert language_id.best_labels(many, np.array([0, 3]), 1.0).tolist() == [299, 0, 299]
+
+
+def test_words_score_alike_in_any_piece():
+    # Made-up sentences with accents and a long word.
+    model = language_id.learn([("the cat and the dog", "en"), ("été où élève à la forêt", "fr")])
+    texts = pa.array(["Où est the dog", "", "élève-été " + "a" * 99, None, "x"])
+    found = words.find_words(texts, language_id._NOT_LETTERS)
+    parts = list(found.pieces(8))
+    assert len(parts) > 5 and [p.text(i) for p in parts for i in range(len(p.starts))] == [found.text(i) for i in range(len(found.starts))]
+    assert np.allclose(np.concatenate([language_id._word_scores(p, model) for p in parts]), language_id._word_scores(found, model))
+
+
+def test_copies_follow_the_running_sum(spark):
+    # Made-up documents of two sources; with one stretch for each source, the sum is easily followed.
+    rows = [(i, None if i % 3 else "a", 1 + i * i % 7, 0.3 if i % 3 else 1.7) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long, expected double")
+    found = {r.doc_id: r.copies for r in mixing.systematic_copies(docs).collect()}
+    for source, expected in (("a", 1.7), (None, 0.3)):
+        own = [i for _, i in sorted((size, i) for i, s, size, _ in rows if s == source)]
+        unit = round(expected * mixing.UNIT)
+        offsets = [offset for offset in range(0, mixing.UNIT, mixing.UNIT // 4096) if all(
+            found[i] == (offset + (k + 1) * unit) // mixing.UNIT - (offset + k * unit) // mixing.UNIT for k, i in enumerate(own))]
+        assert offsets
+
+
 def test_surrogates(spark):
     # Made-up personal data.
     text = "Mrs Anna Smith, ann.smith@mail.com, +1 (212) 555-0101, 10.0.0.7, 4111111111111111."
