@@ -17,6 +17,7 @@ format may have no free surrogate left, they get longer after a few attempts.
 from __future__ import annotations
 
 import hashlib
+import ipaddress
 import re
 import unicodedata
 from collections.abc import Iterator
@@ -44,16 +45,23 @@ _LINKS = r"(?:(?:(?:von|van)(?: de[nrm])?|ter|de(?: l[aeo]s?)?|del|della|di|da|d
 _NOT_TITLE = rf"(?!(?:{_TITLES})\b)"
 _NAME = (rf"{_LINKS}{_NOT_TITLE}(?:[^\W\d_a-zа-я]{_WORD}|{_INITIAL})"
          rf"(?:(?:[ -]|(?<=\.)){_LINKS}{_NOT_TITLE}(?:{_BIG}{_WORD}|{_INITIAL}))*")
-# Kinds in the order in which they claim text.  Each looks at the next character first, which is much faster.
+# Kinds in the order in which they claim text.
 # Before the @ an email has 64 characters at most, so long runs of letters take no longer than other text.
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "phone": r"(?=\+)(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)",
-    "ip": r"(?=\d)(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
-    "card": r"(?=[3-6])(?<!\d)[3-6](?:[ -]?\d){12,18}(?!\d)",
+    "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)",
+    "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
+    "card": r"(?<!\d)[3-6](?:[ -]?\d){12,18}(?!\d)",
+    "local phone": r"(?<![\w.+-])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-]|\.\d)",
+    "social security": r"(?<![\w.-])\d{3}-\d\d-\d{4}(?![\w-]|\.\d)",
+    "ipv6": r"(?<![\w:.])(?=[\dA-Fa-f:])(?:[\dA-Fa-f]{0,4}:){2,7}[\dA-Fa-f]{0,4}(?![\w:])",
     "name": rf"(?=[{''.join({t[0] for t in _TITLES.split('|')})}])(?:(?<=\s)|^)(?:(?:{_TITLES})\.? )+(?P<name>{_NAME})",
 }
-_FIND = re.compile("|".join(f"(?P<{kind}_>{pattern})" for kind, pattern in PATTERNS.items()))
+# A look at the next character spares most places the patterns that begin with a digit or its signs.
+_EMAIL, *_NUMBERS, _IPV6, _TITLED = (f"({pattern})" for pattern in PATTERNS.values())
+_FIND = re.compile(rf"{_EMAIL}|(?=[\d+(])(?:{'|'.join(_NUMBERS)})|{_IPV6}|{_TITLED}")
+#: The kind of each group of _FIND; the part that is the name has none.
+_KINDS = dict(zip([i for i in range(1, _FIND.groups + 1) if i != _FIND.groupindex["name"]], PATTERNS, strict=True))
 _PART = re.compile(rf"[^\W\d_a-zа-я]{_WORD}|{_BIG}")
 _MENTION = re.compile(rf"(?<![^\W\d_]){_BIG}{_WORD}")
 #: From here on lie scripts that write the next word, or an ending, onto a name.
@@ -65,9 +73,23 @@ _NAME_ALPHABETS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "äöü", "áéíóú", "à
                    "αειουηω", "βγδζθκλμνξπρστφχψ", "άέίόύήώ")
 
 
+def _whole(kind: str, found: str) -> str:
+    """One way to write a value that has several."""
+    return str(ipaddress.IPv6Address(found)) if kind == "ipv6" else found
+
+
 def _values(kind: str, found: str) -> set[str]:
     """What has a surrogate of its own: a name's parts in small letters, anything else as a whole."""
-    return {part.lower() for part in _PART.findall(found) if len(part) > 1} if kind == "name" else {found}
+    return {part.lower() for part in _PART.findall(found) if len(part) > 1} if kind == "name" else {_whole(kind, found)}
+
+
+def _is_ipv6(text: str) -> bool:
+    """Whether it is an address, and not a time or a name in program code such as a::b."""
+    try:
+        ipaddress.IPv6Address(text)
+    except ValueError:
+        return False
+    return len([x for x in text.split(":") if x]) > 2 or text[:4].lower() == "fe80"
 
 
 def _mentions(text: str, start: int, end: int, known: set[str]) -> Iterator[tuple[int, int, str]]:
@@ -88,8 +110,9 @@ def find_personal(text: str) -> Iterator[tuple[int, int, str]]:
     """Start, end and kind of each piece of personal data, in order."""
     found = []
     for m in _FIND.finditer(text):
-        kind = m.lastgroup.rstrip("_") if m["name"] is None else "name"
-        found.append((*(m.span("name") if kind == "name" else m.span()), kind))
+        kind = _KINDS[m.lastindex]
+        if kind != "ipv6" or _is_ipv6(m[0]):
+            found.append((*(m.span("name") if kind == "name" else m.span()), kind))
     known = {x for a, b, kind in found if kind == "name" and not text[a:b].islower() for x in _values(kind, text[a:b])}
     last = 0
     for a, b, kind in found:
@@ -165,6 +188,10 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
     tweak, longer = f"{kind}:{attempt}", attempt // ATTEMPTS_PER_LENGTH
     if kind == "email":  # under a domain that nobody can own
         return _recoded("a" * longer + value.rpartition(".")[0], _ALPHABETS, key, tweak) + ".example"
+    if kind in ("local phone", "social security"):
+        return _recoded(value + "0" * longer, _ALPHABETS, key, tweak)
+    if kind == "ipv6":
+        return str(ipaddress.IPv6Address(_enciphered(int(ipaddress.IPv6Address(value)), 1 << 128, key, tweak)))
     if kind == "phone":  # the country stays
         country = re.match(r"\+\d{1,3}(?=\D)|\+\d", value)[0]
         return country + _recoded(value[len(country):] + "0" * longer, _ALPHABETS, key, tweak)
@@ -198,7 +225,10 @@ def _replaced(kind: str, found: str, key: bytes, again: dict[tuple[str, str], in
         new = surrogate(kind, small, key, again.get((kind, small), 0))
         return new.upper() if m[0].isupper() else "".join(c.upper() if o.isupper() else c for c, o in zip(new, m[0].ljust(len(new)), strict=False))
 
-    return _PART.sub(part, found) if kind == "name" else surrogate(kind, found, key, again.get((kind, found), 0))
+    if kind == "name":
+        return _PART.sub(part, found)
+    value = _whole(kind, found)
+    return surrogate(kind, value, key, again.get((kind, value), 0))
 
 
 def _entities(docs: DataFrame) -> DataFrame:
@@ -250,8 +280,9 @@ def replace_personal(docs: DataFrame, key: bytes, *, keep: list[str], text: str
                      most_exceptions: int = MOST_EXCEPTIONS) -> DataFrame:
     """Per document its columns `keep` in a struct `doc`, the text with surrogates, and n_replaced.
 
-    Emails, phone numbers, IPv4 addresses, card numbers and names after a title are
-    replaced, and so are the parts of such a name wherever else the document has them.
+    Emails, phone numbers with a country or of ten digits in groups, IP addresses, card and
+    social security numbers and names after a title are replaced, and so are the parts of
+    such a name wherever else the document has them.
     n_replaced counts each place.  The same key gives the same surrogates for the same corpus; keep it
     secret, as it also leads back.  A null text stays null; repeated rows come out
     each.

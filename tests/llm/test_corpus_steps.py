@@ -215,6 +215,17 @@ def test_surrogates(spark):
     assert len(codes) == 1000
 
 
+def test_numbers_of_other_forms():
+    # Made-up numbers and addresses, and what only looks like them.
+    text = "Call 212-555-0101 or (212) 555-0102. No 078-05-1120; 2001:DB8::7, 2001:db8:0:0:0:0:0:7 at 12:30:45, std::dec a::b 1-212-555-0101 10.0.0.7"
+    found = [(kind, text[a:b]) for a, b, kind in surrogates.find_personal(text)]
+    assert found == [("local phone", "212-555-0101"), ("local phone", "(212) 555-0102"), ("social security", "078-05-1120"),
+                     ("ipv6", "2001:DB8::7"), ("ipv6", "2001:db8:0:0:0:0:0:7"), ("ip", "10.0.0.7")]
+    new = [surrogates._replaced(kind, value, b"key", {}) for kind, value in found]
+    assert new[3] == new[4] and len(set(new)) == 5 and not set(new) & {value for _, value in found}
+    assert [kind for value in new for *_, kind in surrogates.find_personal(value)] == [kind for kind, _ in found]
+
+
 def test_names_with_few_surrogates(spark):
     # Made-up names: letters of other alphabets, and all that a short format allows.
     names = ["Frau Öz", "Dr. 王伟", "Monsieur ça", *(f"Mr {c}o" for c in "BCDFGHJKLMNPQRSTVWXYZ")]
