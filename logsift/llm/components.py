@@ -28,7 +28,7 @@ def smallest_reachable(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         least = now
 
 
-def _connected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def connected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One link for each node of a task's links, to the smallest one that they lead to."""
     def stars(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
         links = np.concatenate([np.stack([x.column(i).to_numpy() for i in (0, 1)]) for x in parts], axis=1)
@@ -37,11 +37,13 @@ def _connected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(nodes[smallest_reachable(len(nodes), a, b)])], names=["node", "to"])
 
     parts: list[pa.RecordBatch] = []
+    held = 0
     for batch in batches:
         parts.append(batch)
-        if sum(map(len, parts)) >= MOST_LINKS:
+        held += len(batch)
+        if held >= MOST_LINKS:
             yield stars(parts)
-            parts = []
+            parts, held = [], 0
     if parts:
         yield stars(parts)
 
@@ -72,7 +74,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     a, b = links.columns
     edges = links.where(F.col(a).isNotNull() & F.col(b).isNotNull()).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("to"))
     while True:
-        edges = staged(edges.distinct().mapInArrow(_connected, "node long, to long").distinct(), "links")
+        edges = staged(edges.distinct().mapInArrow(connected, "node long, to long").distinct(), "links")
         # In stars, each node has one link, and all links lead to nodes that are their own.
         n, nodes, ends, own = edges.agg(F.count("*"), F.count_distinct("node"), F.count_distinct("to"), F.count_if(F.col("node") == F.col("to"))).first()
         if n == nodes and ends == own:

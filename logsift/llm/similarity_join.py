@@ -5,11 +5,12 @@ given part of the runs of both.  Comparing all pairs is out of the question, so:
 
 1.  Documents with equal sets form one class and are compared as one.
 2.  Shingles are put in an order, rare ones first.  Two sets that are alike enough
-    must share one of the first few shingles of each.  The order rests on counts over
-    all documents in a table of fixed size; any order gives the same links, a good one
-    few classes that share a leading shingle by chance.  Where few do, size and
-    signature of each two must also allow a link; where many do, as in large groups of
-    near copies, all are taken to belong together.  This makes families.
+    must share one of the first few shingles of each.  The order rests on counts of
+    shingles and of words over all documents in tables of fixed size; any order gives
+    the same links, a good one few classes that share a leading shingle by chance.
+    Classes that do meet where the shingle's rows lie, and size and signature of each
+    two must also allow a link; only where thousands share one, as in very large groups
+    of near copies, all are taken to belong together.  This makes families.
 3.  Each family becomes a signature tree.  Its nodes hold the smallest and largest
     size of the sets below and a bitmap of their shingles, combined by OR.  Walking
     two subtrees at once, a pair of nodes is dropped if the sizes are too far apart,
@@ -32,26 +33,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logsift.llm.components import connected_components
+from logsift.llm.components import connected, connected_components
 from logsift.llm.shared import documents, join_hot, staged
-from logsift.llm.words import WHITE_SPACE, find_words, mix, slices, windows
+from logsift.llm.words import WHITE_SPACE, Words, find_words, mix, slices, windows
 
-#: Counters in the table that orders shingles; it is broadcast, 4 bytes each.
-COUNTERS = 1 << 20
+#: Counters in each of the two tables that order shingles, one of shingles and one of words.
+COUNTERS = 1 << 19
 #: Shingles of one subtree, but for a longer single document; a task holds two subtrees.
 SUBTREE_SHINGLES = 1 << 20
 #: Documents in a leaf, and bits of the signatures in a tree.
 LEAF = 32
 SIGNATURE_BITS = 1 << 14
-#: Classes that may share a leading shingle to be compared with each other by signature.
-MOST_COMPARED = 32
+#: Classes that may share a leading shingle to be compared with each other by signature, all in one task.
+MOST_COMPARED = 4096
+#: Pairs whose signatures are compared at a time.
+PAIRS = 1 << 14
 #: Documents of families, as ids, that are sent to the texts; more are joined by shuffling.
 MOST_SENT = 500_000
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     """The sorted hashes of each text's runs of `size` words; a shorter text is one run."""
-    words = find_words(texts, WHITE_SPACE)
+    return _sets_of(find_words(texts, WHITE_SPACE), size)
+
+
+def _sets_of(words: Words, size: int) -> list[np.ndarray]:
     runs = windows(words.hashes, size)
     out = []
     for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True):
@@ -68,34 +74,33 @@ def _fingerprint(shingles: np.ndarray) -> tuple[int, int]:
     return tuple(mix(two + np.uint64(len(shingles))).view(np.int64).tolist())
 
 
-def _signature(shingles: np.ndarray) -> bytes:
-    """A bitmap of the shingles with two to four bits for each."""
-    size = max(512, 1 << (2 * len(shingles)).bit_length())
-    bits = np.zeros(size, bool)
-    bits[(shingles & np.uint64(size - 1)).astype(np.int64)] = True
-    return np.packbits(bits).tobytes()
+def _counters(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % np.uint64(COUNTERS)).astype(np.int64)
 
 
-def _common_size(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures, one per row, with the longer ones folded to the size of the others."""
-    size = min(x.shape[1], y.shape[1])
-    return tuple(np.bitwise_or.reduce(s.reshape(len(s), -1, size), axis=1) for s in (x, y))
+def _signature(shingles: np.ndarray) -> bytes:
+    """For each of n/2 to n places, 64 at least, whether an odd number of the n shingles falls on it."""
+    size = max(64, 1 << (len(shingles) // 2).bit_length())
+    odd = np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(bool)).tobytes()
 
 
 def _sets(docs: DataFrame, size: int) -> DataFrame:
     """Per document its number of shingles, and the fingerprint and signature of its set.
 
     The last row of each task has nothing but `counts`: in how many of its documents
-    the shingles of each counter occur.
+    the shingles of each counter occur, and then how often the words of each do.
     """
     names = ["doc_id", "n_shingles", "print_a", "print_b", "signature", "counts"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
+        total = np.zeros((2, COUNTERS), np.int64)
         for whole in batches:
             for batch in slices(whole, "text"):
-                sets = shingle_sets(batch.column("text"), size)
-                total += np.bincount((np.concatenate(sets) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+                words = find_words(batch.column("text"), WHITE_SPACE)
+                sets = _sets_of(words, size)
+                for counts, hashes in zip(total, (np.concatenate(sets), words.hashes), strict=True):
+                    counts += np.bincount(_counters(hashes), minlength=COUNTERS)
                 prints = [_fingerprint(x) for x in sets]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array([a for a, _ in prints], pa.int64()),
@@ -117,72 +122,112 @@ def _counts(sets: DataFrame) -> np.ndarray:
 
     total = (sets.where("counts is not null").select("counts").rdd.map(lambda row: bytes(row[0]))
              .treeAggregate(b"", add, add))
-    return np.frombuffer(total or bytes(4 * COUNTERS), np.int32)
+    return np.frombuffer(total or bytes(8 * COUNTERS), np.int32).reshape(2, COUNTERS)
+
+
+def _ranks(words: Words, runs: np.ndarray, often: np.ndarray, cost: np.ndarray, size: int) -> np.ndarray:
+    """The place of each run of words in the common order, which depends on its words alone.
+
+    In a large corpus all counters of shingles are full, and only those of boilerplate
+    stand out.  Among the others, runs of rare words come first.
+    """
+    sums = np.append(0, np.cumsum(cost[_counters(words.hashes)], dtype=np.int64))
+    rare = np.minimum(sums[size:] - sums[:-size], (1 << 18) - 1).astype(np.uint64)
+    return (often[_counters(runs)].astype(np.uint64) << np.uint64(58)) | (rare << np.uint64(40)) | (runs >> np.uint64(24))
 
 
-def _leading_shingles(docs: DataFrame, order: np.ndarray, size: int, percent: int) -> DataFrame:
+def _leading_shingles(docs: DataFrame, counts: np.ndarray, size: int, percent: int) -> DataFrame:
     """The first shingles, in the common order, of each document: key, print_a.
 
     A set of n must share ceil(n * percent / 100) shingles with any set it links
     to, so one of its first n - that + 1 is among them.
     """
-    counts = docs.sparkSession.sparkContext.broadcast(np.minimum(order, (1 << 24) - 1))
+    logs = np.log2(counts + 1.0)
+    order = docs.sparkSession.sparkContext.broadcast(((2 * logs[0]).astype(np.uint8), np.round(64 * logs[1]).astype(np.uint16)))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
+            seen = set()  # copies have the same shingles
             for batch in slices(whole, "text"):
                 keys, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-                for x in shingle_sets(batch.column("text"), size):
-                    n = len(x) + (-len(x) * percent // 100) + 1
-                    if len(x):
-                        often = counts.value[(x % np.uint64(COUNTERS)).astype(np.int64)].astype(np.uint64)
-                        ranks = (often << np.uint64(40)) | (x >> np.uint64(24))
-                        keys.append(x[np.argpartition(ranks, n - 1)[:n]])
-                        owners.append(np.full(n, _fingerprint(x)[0]))
+                words = find_words(batch.column("text"), WHITE_SPACE)
+                runs = windows(words.hashes, size)
+                ranks = _ranks(words, runs, *order.value, size) if len(runs) else runs
+                for x, a, b in zip(_sets_of(words, size), words.first[:-1].tolist(), words.first[1:].tolist(), strict=True):
+                    own = _fingerprint(x)[0]
+                    if len(x) and own not in seen:
+                        seen.add(own)
+                        n = len(x) + (-len(x) * percent // 100) + 1
+                        first = np.unique(ranks[a:b - size + 1])[:n] if b - a >= size else x
+                        keys.append(first)
+                        owners.append(np.full(len(first), own))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(owners))], names=["key", "print_a"])
 
     return docs.select("text").mapInArrow(scan, "key long, print_a long")
 
 
-def _may_link(pairs: DataFrame, percent: int) -> DataFrame:
-    """Pairs x, y of sets, given n_x, n_y and signatures s_x, s_y, that may share enough."""
-    def lacking(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        return np.bitwise_count(x & ~y).sum(axis=1, dtype=np.int64)
-
-    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n_x, n_y = (batch.column(c).to_numpy() for c in ("n_x", "n_y"))
-            all_x, all_y = (np.array(batch.column(c).to_pylist(), object) for c in ("s_x", "s_y"))
-            sizes = np.array([(len(x), len(y)) for x, y in zip(all_x, all_y, strict=True)]).reshape(-1, 2)
-            fits = np.zeros(len(batch), bool)
-            for pair in np.unique(sizes, axis=0):
-                at = np.flatnonzero((sizes == pair).all(axis=1))
-                x, y = _common_size(*(np.frombuffer(b"".join(s[at]), np.uint64).reshape(len(at), -1) for s in (all_x, all_y)))
-                # Each bit that only one of them has is a shingle that the other lacks.
-                most = np.minimum(n_x[at] - lacking(x, y), n_y[at] - lacking(y, x))
-                fits[at] = most * (100 + percent) >= percent * (n_x[at] + n_y[at])
-            yield batch.select(["x", "y"]).filter(pa.array(fits))
-
-    return pairs.mapInArrow(test, "x long, y long")
+def _may_link(n: np.ndarray, signatures: np.ndarray, x: np.ndarray, y: np.ndarray, percent: int) -> np.ndarray:
+    """Whether the sets at places x and y, of n shingles each, may share enough."""
+    fits = np.zeros(len(x), bool)
+    bits = np.array([len(s) for s in signatures])
+    sizes = bits[x] << 32 | bits[y]
+    for pair in np.unique(sizes):
+        at = np.flatnonzero(sizes == pair)
+        both = [np.frombuffer(b"".join(signatures[i[at]]), np.uint64).reshape(len(at), -1) for i in (x, y)]
+        size = min(s.shape[1] for s in both)
+        one, two = (np.bitwise_xor.reduce(s.reshape(len(s), -1, size), axis=1) for s in both)
+        # Where they differ, one of them has a shingle that the other lacks.
+        sizes_at = n[x[at]] + n[y[at]]
+        shared_twice = sizes_at - np.bitwise_count(one ^ two).sum(axis=1, dtype=np.int64)
+        fits[at] = shared_twice * (100 + percent) >= 2 * percent * sizes_at
+    return fits
+
+
+def _meetings(rows: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
+    """Links between rows of the same key, which lie together in order of size."""
+    key, prints, n = (rows.column(c).to_numpy() for c in ("key", "print_a", "n_shingles"))
+    signatures = np.array([*rows.column("signature").to_pylist(), None], object)[:-1]
+    end = np.searchsorted(np.flatnonzero(np.diff(key)), np.arange(len(key)))
+    end = np.append(np.flatnonzero(np.diff(key)) + 1, len(key))[end]
+    x, step = np.arange(len(key)), 1
+    while True:
+        # Each is compared with those after it that aren't too large.
+        x = x[x + step < end[x]]
+        x = x[n[x + step] * percent <= n[x] * 100]
+        if not len(x):
+            return
+        for at in range(0, len(x), PAIRS):
+            a = x[at:at + PAIRS]
+            a = a[_may_link(n, signatures, a, a + step, percent)]
+            yield pa.RecordBatch.from_arrays([pa.array(prints[a]), pa.array(prints[a + step])], names=["x", "y"])
+        step += 1
 
 
 def _near(keys: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Links x, y between the fingerprints of classes that belong to one family."""
-    keys = staged(keys.distinct(), "leading-shingles")
-    shared = keys.groupBy("key").agg(F.min("print_a").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    owners = staged(join_hot(keys, shared, ["key"], "print_a"), "shared-shingles")
+    # Rows are dealt by key once, and only those of shared keys are kept.
+    whole = Window.partitionBy("key")
+    owners = staged(keys.repartition("key").distinct().withColumns({"n": F.count("*").over(whole), "hub": F.min("print_a").over(whole)})
+                    .where("n > 1"), "shared-shingles")
     many = owners.where(F.col("n") > MOST_COMPARED).select(F.col("hub").alias("x"), F.col("print_a").alias("y")).distinct()
-    few = (owners.where(F.col("n") <= MOST_COMPARED).join(classes.select("print_a", "n_shingles"), "print_a")
-           .groupBy("key").agg(F.array_sort(F.collect_set(F.struct("n_shingles", "print_a"))).alias("own"))
-           .select("own", F.posexplode("own").alias("at", "x")))
-    # Sorted by size, each is compared with those after it that aren't too large.
-    rest = F.filter(F.slice("own", F.col("at") + 2, F.size("own")), lambda y: y["n_shingles"] * percent <= F.col("x.n_shingles") * 100)
-    pairs = few.select("x", F.explode(rest).alias("y")).select(F.col("x.print_a").alias("x"), F.col("y.print_a").alias("y")).distinct()
-    for side in ("x", "y"):
-        own = classes.select(F.col("print_a").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("signature").alias(f"s_{side}"))
-        pairs = pairs.join(own, side)
-    return many.union(_may_link(pairs, percent))
+    few = (owners.where(F.col("n") <= MOST_COMPARED).select("key", "print_a").join(classes.select("print_a", "n_shingles", "signature"), "print_a")
+           .repartition("key").sortWithinPartitions("key", "n_shingles"))
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = pa.concat_tables([rest, rows]) if rest else rows
+            key = rows.column("key").to_numpy()
+            # The last key may go on in the next batch.
+            cut = int(np.searchsorted(key, key[-1])) if len(key) else 0
+            yield from _meetings(rows.slice(0, cut), percent)
+            rest = rows.slice(cut)
+        if rest:
+            yield from _meetings(rest, percent)
+
+    return many.union(few.mapInArrow(lambda batches: connected(links(batches)), "node long, to long"))
 
 
 @dataclass

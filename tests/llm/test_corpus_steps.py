@@ -95,6 +95,15 @@ def test_copy_with_a_word_more(spark, words, percent):
     agrees(found, plain.components(rows, percent=percent))
 
 
+def test_a_shared_run_alone_makes_no_family(spark):
+    # Made-up sets of 50 runs, all different but for one that they share.
+    sets = [np.random.default_rng(i).integers(1 << 63, size=50).astype(np.uint64) for i in range(60)]
+    rows = [(i, 50, bytearray(similarity_join._signature(np.sort(x)))) for i, x in enumerate([*sets, sets[0]])]
+    classes = spark.createDataFrame(rows, "print_a long, n_shingles long, signature binary")
+    found = similarity_join._near(classes.select(F.lit(1).cast("long").alias("key"), "print_a"), classes, 90)
+    assert {tuple(r) for r in found.collect() if r[0] != r[1]} == {(60, 0)}
+
+
 def test_prose_in_a_language_without_a_word_list(spark):
     # Made-up texts: grammar words of Italian and English between words that differ.
     def prose(i, grammar):
