@@ -104,6 +104,17 @@ def test_a_shared_run_alone_makes_no_family(spark):
     assert {tuple(r) for r in found.collect() if r[0] != r[1]} == {(60, 0)}
 
 
+def test_runs_of_rare_words_lead(spark):
+    # Made-up texts that differ in one rare word; all runs seem to be equally frequent.
+    common = " ".join(f"w{i}" for i in range(15))
+    docs = spark.createDataFrame([(f"{common} {rare} {common}",) for rare in ("ibex", "okapi")], "text string")
+    counts = np.full((2, similarity_join.COUNTERS), 1000)
+    rare = words.find_words(pa.array(["ibex okapi"]), words.WHITE_SPACE).hashes
+    counts[1, similarity_join._counters(rare)] = 1
+    keys = similarity_join._leading_shingles(docs, counts, 3, 90).collect()
+    assert len(keys) == len({r.key for r in keys}) == 4
+
+
 def test_prose_in_a_language_without_a_word_list(spark):
     # Made-up texts: grammar words of Italian and English between words that differ.
     def prose(i, grammar):
