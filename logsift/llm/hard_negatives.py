@@ -144,7 +144,8 @@ def _scan(anchors: DataFrame, blocks: DataFrame, k: int, same_label: bool) -> Da
              .agg(F.collect_list(F.struct(*anchors.columns)).alias("anchors"))
              .select("anchors", F.pmod("column", F.lit(columns)).alias("column"), F.explode(F.expr(f"sequence(0L, {rows - 1}L)")).alias("row")))
     cells = blocks.withColumn("row", F.pmod("block", F.lit(rows))).withColumn("column", F.explode(F.expr(f"sequence(0L, {columns - 1}L)")))
-    pairs = cells.join(asked, ["row", "column"]).select("n", "ids", "labels", "columns", "anchors")
+    # Spark sees neither side's copies in its estimates, and would send all of them through the driver.
+    pairs = cells.hint("merge").join(asked, ["row", "column"]).select("n", "ids", "labels", "columns", "anchors")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -115,3 +115,10 @@ def test_odd_near_vectors(spark):
     assert {r[0]: tuple(r)[1:] for r in found} == {
         3: (3, 3, True), 4: (3, 3, False), 5: (3, 3, False), 14: (3, 3, False), **{i: (0, i, True) for i in (6, 7, 8, 9, 10, 11, 12, 13)}}
     assert near_vectors.link_near_vectors(spark.createDataFrame([], ROWS)).collect() == []
+
+
+def test_vectors_meet_without_passing_through_the_driver(spark):
+    # Made-up vectors, few enough to be broadcast.
+    rows = spark.range(40).select(F.col("id").alias("vec_id"), (F.col("id") % 2).alias("label"), F.array(F.col("id").cast("float")).alias("embedding"))
+    plan = hard_negatives.hard_negatives(rows, F.col("vec_id") < 5)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [row#" in plan and "BroadcastHashJoin [row#" not in plan
