@@ -102,3 +102,16 @@ def test_counts_quarantine_and_copies_over_two_files(spark, scratch):
     bad = spark.read.parquet(f"{scratch}/bad").collect()
     assert sorted((r.byte_offset, r.record_index, r.record) for r in bad) == [(1, 1, "elong"), (3, 1, "only-ly")]
     assert sorted(r.byte_offset for r in spark.read.parquet(f"{scratch}/lines").collect()) == [0, 1, 2, 3, 4]
+
+
+def test_batches_by_size(spark, scratch):
+    """Made-up files: six small ones fit one batch."""
+    for n in range(6):
+        land(spark, f"{scratch}/landing", str(n), ["2024-05-01 10:00:00"])
+    schema = "file_name string, byte_offset long, line string, ingest_ts timestamp_ntz"
+    lines = jobs.read_landed_lines(spark, f"{scratch}/landing/*", schema, bytes_per_batch=1 << 20)
+    query = jobs.keyword_frequency_stream(lines, f"{scratch}/sink", f"{scratch}/checkpoint")
+    query.processAllAvailable()
+    query.stop()
+    assert [r.n_records for r in jobs.read_keyword_frequency(spark, f"{scratch}/sink").collect()] == [6]
+    assert spark.read.parquet(f"{scratch}/sink").select("batch_id").distinct().count() == 1
