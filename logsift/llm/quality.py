@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logsift.llm.shared import documents, staged
+from logsift.llm.shared import documents, staged, without_listed
 
 # Frequent words that carry grammar rather than meaning, by language.
 COMMON_WORDS = {
@@ -180,8 +180,8 @@ def judge_quality(docs: DataFrame, *, keep: list[str], text: str = "text", lang:
 
 def keep_good(docs: DataFrame, *, doc_id: str = "doc_id", **options: object) -> DataFrame:
     """The documents, in their own columns, that judge_quality keeps."""
-    bad = judge_quality(docs, keep=[doc_id], **options).where("not kept").select(F.col("doc")[doc_id].alias("_bad"))
-    return docs.join(bad, docs[f"`{doc_id}`"].eqNullSafe(bad["_bad"]), "left_anti")
+    bad = judge_quality(docs, keep=[doc_id], **options).where("not kept").select(F.col("doc")[doc_id])
+    return without_listed(docs, doc_id, bad)
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from logsift.plans.workspace import new_folder
 from logsift.sources.tables import read_table
 
+#: Ids that are sent to all tasks which read texts; with more, the texts are shuffled.
+MOST_SENT = 1_000_000
+
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus: doc_id, text, lang, source, n_chars."""
@@ -26,6 +29,16 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def without_listed(docs: DataFrame, doc_id: str, listed: DataFrame) -> DataFrame:
+    """The documents whose id isn't in the one column of `listed`; a null there stands for null ids.
+
+    The ids go to the texts, as shuffling these takes as much disk as the corpus.
+    """
+    listed = staged(listed.toDF("_listed").distinct(), "listed")
+    listed = F.broadcast(listed) if listed.count() <= MOST_SENT else listed
+    return docs.join(listed, docs[f"`{doc_id}`"].eqNullSafe(listed["_listed"]), "left_anti")
+
+
 def join_hot(many: DataFrame, few: DataFrame, on: list[str], spread_by: str, how: str = "inner", parts: int = 4) -> DataFrame:
     """Join where one key may hold a large share of the rows of `many`, and one row of `few`.
 

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logsift.llm.components import connected, connected_components
-from logsift.llm.shared import documents, join_hot, staged
+from logsift.llm.shared import MOST_SENT, documents, join_hot, staged, without_listed
 from logsift.llm.words import WHITE_SPACE, Words, find_words, mix, slices, windows
 
 #: Counters in each of the two tables that order shingles, one of shingles and one of words.
@@ -48,8 +48,6 @@ SIGNATURE_BITS = 1 << 14
 MOST_COMPARED = 4096
 #: Pairs whose signatures are compared at a time.
 PAIRS = 1 << 14
-#: Documents of families, as ids, that are sent to the texts; more are joined by shuffling.
-MOST_SENT = 500_000
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -208,10 +206,12 @@ def _near(keys: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Links x, y between the fingerprints of classes that belong to one family."""
     # Rows are dealt by key once, and only those of shared keys are kept.
     whole = Window.partitionBy("key")
-    owners = staged(keys.repartition("key").distinct().withColumns({"n": F.count("*").over(whole), "hub": F.min("print_a").over(whole)})
-                    .where("n > 1"), "shared-shingles")
+    owners = staged(keys.repartition("key").distinct().withColumns({
+        "n": F.count("*").over(whole), "hub": F.min("print_a").over(whole), "owners": F.bit_xor(F.xxhash64("print_a")).over(whole)})
+        .where("n > 1").drop("key"), "shared-shingles")
     many = owners.where(F.col("n") > MOST_COMPARED).select(F.col("hub").alias("x"), F.col("print_a").alias("y")).distinct()
-    few = (owners.where(F.col("n") <= MOST_COMPARED).select("key", "print_a").join(classes.select("print_a", "n_shingles", "signature"), "print_a")
+    # Near copies share many shingles; those with the same owners are compared, and their signatures sent, once.
+    few = (owners.where(F.col("n") <= MOST_COMPARED).select(F.col("owners").alias("key"), "print_a").distinct().join(classes.select("print_a", "n_shingles", "signature"), "print_a")
            .repartition("key").sortWithinPartitions("key", "n_shingles"))
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -406,8 +406,7 @@ def join_similar(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
 def keep_one_of_each(docs: DataFrame, *, doc_id: str = "doc_id", **options: object) -> DataFrame:
     """The documents without those that link, directly or not, to one with a smaller id."""
     found = join_similar(docs, doc_id=doc_id, **options)
-    spare = found.where("component_id < doc_id").select(F.col("doc_id").alias("_spare"))
-    return docs.join(spare, docs[doc_id] == F.col("_spare"), "left_anti")
+    return without_listed(docs, doc_id, found.where("component_id < doc_id").select("doc_id"))
 
 
 def similarity_report(spark: SparkSession, folder: str) -> DataFrame:

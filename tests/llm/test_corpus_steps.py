@@ -18,6 +18,7 @@ from logsift.llm import (
     mixing,
     quality,
     secrets,
+    shared,
     similarity_join,
     surrogates,
     token_archive,
@@ -104,6 +105,20 @@ def test_a_shared_run_alone_makes_no_family(spark):
     assert {tuple(r) for r in found.collect() if r[0] != r[1]} == {(60, 0)}
 
 
+@pytest.mark.parametrize("most", [0, 100])
+@pytest.mark.parametrize("step", [quality.keep_good, similarity_join.keep_one_of_each])
+def test_texts_stay_where_they_are(spark, monkeypatch, step, most):
+    # Made-up rows, one of them twice: each step drops document 2, and moves texts only if it drops too many.
+    text = "the old man and the sea that he had been to in the days of his youth"
+    rows = spark.createDataFrame([(1, text, "en"), (2, text if step is similarity_join.keep_one_of_each else None, "en"), (1, text, "en")],
+                                 "doc_id long, text string, lang string")
+    monkeypatch.setattr(shared, "MOST_SENT", most)
+    found = step(rows)
+    assert [tuple(r) for r in found.collect()] == [(1, text, "en")] * 2
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert ("strategy=broadcast" in plan) == (most > 0)
+
+
 def test_runs_of_rare_words_lead(spark):
     # Made-up texts that differ in one rare word; all runs seem to be equally frequent.
     common = " ".join(f"w{i}" for i in range(15))
