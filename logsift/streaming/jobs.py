@@ -51,14 +51,15 @@ def _without_zone(time: str) -> Column:
     return F.expr(f"TIMESTAMP_NTZ'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, unix_seconds({time}))")
 
 
-def read_landed_lines(spark: SparkSession, path: str, schema, files_per_batch: int = 1, bytes_per_batch: int | None = None) -> DataFrame:
+def read_landed_lines(spark: SparkSession, path: str, schema, files_per_batch: int | None = 1, bytes_per_batch: int | None = None) -> DataFrame:
     """Stream Parquet files of access lines from a landing folder, oldest first.
 
     bytes_per_batch replaces the number of files by their size.  Each batch has fixed
-    costs, so where many small files wait, this is much faster.
+    costs, so where many small files wait, this is much faster.  Without either limit, a
+    batch takes all files that have landed, and their order doesn't matter.
     """
-    limit = ("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else ("maxFilesPerTrigger", files_per_batch)
-    return spark.readStream.schema(schema).option(*limit).option("latestFirst", "false").parquet(path)
+    limit = {"maxBytesPerTrigger": bytes_per_batch} if bytes_per_batch else {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(schema).options(latestFirst="false", **limit).parquet(path)
 
 
 # ------------------------------------------------------------ change tables

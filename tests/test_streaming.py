@@ -115,3 +115,15 @@ def test_batches_by_size(spark, scratch):
     query.stop()
     assert [r.n_records for r in jobs.read_keyword_frequency(spark, f"{scratch}/sink").collect()] == [6]
     assert spark.read.parquet(f"{scratch}/sink").select("batch_id").distinct().count() == 1
+
+
+def test_a_batch_of_all_that_has_landed(spark, scratch):
+    """Made-up files, of which the oldest holds the latest line: read together, none is late."""
+    for n, day in enumerate(("09", "01", "05")):
+        land(spark, f"{scratch}/landing", str(n), [f"2024-05-{day} 10:00:00"])
+    schema = "file_name string, byte_offset long, line string, ingest_ts timestamp_ntz"
+    lines = jobs.read_landed_lines(spark, f"{scratch}/landing/*", schema, files_per_batch=None)
+    query = jobs.windowed_keyword_hits_stream(lines, f"{scratch}/sink", f"{scratch}/checkpoint", "1 hour")
+    query.processAllAvailable()
+    query.stop()
+    assert [r.n_records for r in jobs.read_windowed_keyword_hits(spark, f"{scratch}/sink").collect()] == [1, 1, 1]
