@@ -47,13 +47,21 @@ DICTIONARY_BYTES = 64 << 10
 BLOCK_BYTES = 4 << 20
 #: Blocks are written as Parquet pages of their own, so that one can be read without its neighbours.
 _PAGES = {"parquet.page.row.count.limit": 1, "parquet.page.size.row.check.min": 1, "parquet.block.size.row.check.min": 1}
-#: Words whose ids a task remembers.
+#: Words whose ids a task remembers, and new words that the tokenizer gets at once.
 REMEMBERED_WORDS = 2_000_000
+WORDS_AT_ONCE = 64
 
 _INDEX = "array<struct<doc_id: long, offset: long, length: long, n_tokens: long, start: long>>"
 _BLOCKS = f"part int, block int, first_id long, last_id long, dictionary string, width int, index {_INDEX}, data binary"
 
 
+def _ids_per_word(words: list[str], offsets: list[tuple[int, int]]) -> np.ndarray:
+    """How many ids each word has, given where the ids' characters lie in the words joined by spaces."""
+    ends = np.cumsum([len(word) + 1 for word in words])
+    begins = np.array([begin for begin, _ in offsets], np.int64)
+    return np.bincount(np.searchsorted(ends, begins, side="right"), minlength=len(words))
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that splits at white space and drops it.
 
@@ -79,10 +87,12 @@ class WordEncoder:
 
     def _learn(self, keys: np.ndarray, words: list[str]) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks are parallel already
-        encoded = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        runs = [words[i:i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)]
+        # One text for a run of words costs about half of what a text for each word does.
+        encoded = self.tokenizer.encode_batch([" ".join(run) for run in runs], add_special_tokens=False)
+        counts = np.concatenate([_ids_per_word(run, x.offsets) for run, x in zip(runs, encoded, strict=True)])
         starts = len(self.ids) + np.cumsum(counts) - counts
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in encoded for i in x), np.uint32, counts.sum())])
+        self.ids = np.concatenate([self.ids, *[np.array(x.ids, np.uint32) for x in encoded]])
         keys = np.concatenate([self.keys, keys])
         order = np.argsort(keys, kind="stable")
         self.keys = keys[order]
@@ -97,7 +107,7 @@ class WordEncoder:
             self.forget()
         new = ~np.isin(keys, self.keys, assume_unique=True, kind="sort")
         if new.any():
-            self._learn(keys[new], [words.text(i).decode() for i in at[new].tolist()])
+            self._learn(keys[new], words.texts(at[new]))
         place = np.searchsorted(self.keys, keys)[inverse]
         counts, starts = self.counts[place], self.starts[place]
         ends = np.cumsum(counts)

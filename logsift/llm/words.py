@@ -50,6 +50,15 @@ class Words:
     def text(self, word: int) -> bytes:
         return self.data[self.starts[word]:self.ends[word]].tobytes()
 
+    def texts(self, chosen: np.ndarray) -> list[str]:
+        """The texts of one or more words, given that a space separates words."""
+        sizes = self.ends[chosen] - self.starts[chosen] + 1
+        ends = np.cumsum(sizes)
+        places = np.repeat(self.starts[chosen] - ends + sizes, sizes) + np.arange(ends[-1])
+        data = self.data[np.minimum(places, len(self.data) - 1)]
+        data[ends - 1] = ord(" ")
+        return data[:-1].tobytes().decode().split(" ")
+
     def pieces(self, most: int = SLICE_BYTES) -> Iterator[Words]:
         """The words in runs that span so many bytes at most, or one longer word; texts may be cut."""
         at = 0

@@ -296,6 +296,27 @@ def test_archive_gives_single_documents(spark, scratch):
     assert rows[3] == [2] and token_archive.read_document(spark, path, 5) == rows[5] and token_archive.read_document(spark, path, 1) == []
 
 
+def test_new_words_are_encoded_in_runs():
+    """Made-up texts with marks, blanks and symbols at the ends of words, where joined words could run together."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = token_archive.WordEncoder(file.read())
+    tokenizer, asked = encoder.tokenizer, []
+
+    class Counted:
+        def __getattr__(self, name):
+            def call(texts, **options):
+                asked.extend(texts)
+                return getattr(tokenizer, name)(texts, **options)
+            return call
+
+    encoder.tokenizer = Counted()
+    ends = ["", "\u0301", "\u00a0", "\u0085", "\u0130", "'s", "\U0001f600", "\u1112", "\u1161", "<|endoftext|>"]
+    texts = [f"{a}word{i} {b}\t{a}{b}\n{b}{i}{a}" for i, (a, b) in enumerate(itertools.product(ends, ends))]
+    found = encoder.encode(pa.array([*texts, None, ""]))
+    assert [x.tolist() for x in found] == [tokenizer.encode(x, add_special_tokens=False).ids for x in texts] + [[], []]
+    assert len(asked) < len(encoder.keys) / 20
+
+
 def test_one_document_costs_one_block(spark, scratch):
     # Made-up texts in small blocks, several to a file.
     docs = spark.range(400).selectExpr("id as doc_id", "concat('text ', id) as text")
