@@ -98,6 +98,11 @@ def summarize_clients(records: DataFrame, include: Sequence[str], exclude: Seque
             .agg(F.count_if(inc).alias("n_records"), F.bool_or(exc).alias("is_vetoed")))
 
 
+def merge_summaries(summaries: DataFrame) -> DataFrame:
+    """One summary per client from those of separate parts of the input: a veto in any part holds for all."""
+    return summaries.groupBy("client_id").agg(F.sum("n_records").alias("n_records"), F.bool_or("is_vetoed").alias("is_vetoed"))
+
+
 def keep_qualified_clients(summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Clients with a positive include count and no veto."""
     return summary.where((F.col("n_records") > 0) & ~F.col("is_vetoed")).select(*by, "client_id", "n_records")

@@ -3,22 +3,23 @@
 Input is a streaming DataFrame with the columns of ``access_lines``.  Every
 query keeps a checkpoint, so a restart neither loses nor repeats input.
 
-Aggregating queries run in update mode: Spark's state store holds the running
-counts, and each micro-batch's changed rows are written by ``foreachBatch``
-into a change table partitioned by batch id.  A replayed batch overwrites its
-own partition, so the sink is exactly-once, and the current result is the
-latest row per key (``read_changes``).  From time to time the changes so far are
-merged into one table, so that reading doesn't take longer with every batch.  Stateless queries append to a Parquet
-file sink, whose commit log is exactly-once by itself.
-
-For large state, set ``spark.sql.streaming.stateStore.providerClass`` to the
-RocksDB provider before starting a query.
+Aggregating queries write each micro-batch's changes by ``foreachBatch`` into a
+change table partitioned by batch id.  A replayed batch overwrites its own
+partition, so the sink is exactly-once.  From time to time the changes so far are
+merged into one table, so that reading doesn't take longer with every batch.
+
+Clients' include counts and vetoes add up, so a batch writes what its own lines add, and
+the change table is the state: a batch costs what its lines cost, however many
+clients came before.  Keyword counts run in update mode with Spark's state store,
+which knows when a window is final; there the latest row per key is current.
+Stateless queries append to a Parquet file sink, whose commit log is exactly-once by
+itself.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,16 +65,18 @@ def read_landed_lines(spark: SparkSession, path: str, schema, files_per_batch: i
 
 # ------------------------------------------------------------ change tables
 
-def _start_changes(updates: DataFrame, sink: str, checkpoint: str, name: str, keys: Sequence[str], merge_every: int = MERGE_EVERY) -> StreamingQuery:
+def _start_changes(updates: DataFrame, sink: str, checkpoint: str, name: str, summarize: Callable[[DataFrame], DataFrame],
+                   merge: Callable[[DataFrame], DataFrame], merge_every: int = MERGE_EVERY) -> StreamingQuery:
+    """Write what ``summarize`` makes of each batch; ``merge`` turns the changes of several batches into current rows."""
     made: dict[int, str] = {}
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # Overwriting the batch's own partition makes a replayed batch harmless.
         made[batch_id] = f"{sink}/batch_id={batch_id}"
-        batch.write.mode("overwrite").parquet(made[batch_id])
+        summarize(batch).write.mode("overwrite").parquet(made[batch_id])
         if batch_id and batch_id % merge_every == 0:
             before, _ = _merged(batch.sparkSession, sink)
-            _merge_changes(batch.sparkSession, sink, keys, batch_id - 1)
+            _merge_changes(batch.sparkSession, sink, merge, batch_id - 1)
             # A query that began before this merge may still read what the last one left.
             for old in [b for b in made if b <= before]:
                 remove_folder(batch.sparkSession, made.pop(old))
@@ -93,56 +96,57 @@ def _merged(spark: SparkSession, sink: str) -> tuple[int, str | None]:
     return (last["upto"], last["folder"]) if last else (-1, None)
 
 
-def _latest(spark: SparkSession, sink: str, keys: Sequence[str], upto: int | None = None) -> DataFrame:
-    """The latest row for each key, from the merged rows and the batches after them."""
+def _changes(spark: SparkSession, sink: str, upto: int | None = None) -> DataFrame:
+    """The merged rows and the changes of the batches after them, with their batch_id."""
     before, folder = _merged(spark, sink)
     rows = spark.read.parquet(sink).where(F.col("batch_id") > before)
     if upto is not None:
         rows = rows.where(F.col("batch_id") <= upto)
     if folder:
         rows = rows.unionByName(spark.read.parquet(folder).withColumn("batch_id", F.lit(before)))
+    return rows
+
+
+def _latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The latest row for each key."""
     values = [c for c in rows.columns if c not in (*keys, "batch_id")]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def _merge_changes(spark: SparkSession, sink: str, keys: Sequence[str], upto: int) -> None:
+def _merge_changes(spark: SparkSession, sink: str, merge: Callable[[DataFrame], DataFrame], upto: int) -> None:
     """Write the rows as they were after a batch, and only then name them as merged."""
     folder = f"{sink}/_merged/{upto}-{uuid.uuid4().hex[:8]}"
-    _latest(spark, sink, keys, upto).write.parquet(folder)
+    merge(_changes(spark, sink, upto)).write.parquet(folder)
     spark.createDataFrame([(upto, folder)], "upto long, folder string").coalesce(1).write.mode("append").parquet(f"{sink}/_merges")
 
 
-def read_changes(spark: SparkSession, sink: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The current table behind a change sink: the latest row for each key."""
-    return _latest(spark, sink, keys).select(*keys, *values)
-
-
 # ---------------------------------------------------------------- the jobs
 
 def keyword_frequency_stream(lines: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
     """Per-client keyword counts, updated after each micro-batch."""
     counts = clients.keyword_counts(records.keyword_records(lines, FREQ), FREQ)
-    return _start_changes(counts, sink, checkpoint, "keyword_frequency_stream", ("client_id", "keyword"))
+    return _start_changes(counts, sink, checkpoint, "keyword_frequency_stream",
+                          lambda batch: batch, lambda changes: _latest(changes, ("client_id", "keyword")))
 
 
 def read_keyword_frequency(spark: SparkSession, sink: str) -> DataFrame:
-    return read_changes(spark, sink, ("client_id", "keyword"), ("n_records",))
+    return _latest(_changes(spark, sink), ("client_id", "keyword"))
 
 
 def find_and_exclude_stream(lines: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
     """Per-client include counts and veto flags, updated after each micro-batch.
 
-    A client's row carries its veto flag, so a veto arriving after the client
+    A client is vetoed if any batch has a veto, so a veto arriving after the client
     was kept retracts it from the kept list.
     """
-    summary = clients.summarize_clients(records.keyword_records(lines, [*INC, *EXC]), INC, EXC)
-    return _start_changes(summary, sink, checkpoint, "find_and_exclude_stream", ("client_id",))
+    recs = records.keyword_records(lines, [*INC, *EXC]).select("client_id", "record_lc")
+    return _start_changes(recs, sink, checkpoint, "find_and_exclude_stream",
+                          lambda batch: clients.summarize_clients(batch, INC, EXC), clients.merge_summaries)
 
 
 def read_kept_clients(spark: SparkSession, sink: str) -> DataFrame:
-    state = read_changes(spark, sink, ("client_id",), ("n_records", "is_vetoed"))
-    return clients.keep_qualified_clients(state)
+    return clients.keep_qualified_clients(clients.merge_summaries(_changes(spark, sink)))
 
 
 def daily_keyword_counts_stream(lines: DataFrame, sink: str, checkpoint: str,
@@ -218,11 +222,12 @@ def windowed_keyword_hits_stream(lines: DataFrame, sink: str, checkpoint: str, l
     # of finished windows is evicted.
     counts = clients.keyword_counts(recs.withColumn("window", win), FREQ, by=("window",))
     out = counts.select(_without_zone("window.start").alias("window_start"), "keyword", "n_records")
-    return _start_changes(out, sink, checkpoint, f"keyword_hits_{length}_{slide}".replace(" ", ""), ("window_start", "keyword"))
+    return _start_changes(out, sink, checkpoint, f"keyword_hits_{length}_{slide}".replace(" ", ""),
+                          lambda batch: batch, lambda changes: _latest(changes, ("window_start", "keyword")))
 
 
 def read_windowed_keyword_hits(spark: SparkSession, sink: str) -> DataFrame:
-    return read_changes(spark, sink, ("window_start", "keyword"), ("n_records",))
+    return _latest(_changes(spark, sink), ("window_start", "keyword"))
 
 
 def malformed_quarantine_stream(lines: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:

@@ -127,3 +127,18 @@ def test_a_batch_of_all_that_has_landed(spark, scratch):
     query.processAllAvailable()
     query.stop()
     assert [r.n_records for r in jobs.read_windowed_keyword_hits(spark, f"{scratch}/sink").collect()] == [1, 1, 1]
+
+
+@pytest.mark.parametrize("name", ["find_and_exclude_stream"])
+def test_a_batch_costs_what_its_own_lines_cost(spark, scratch, name):
+    """Made-up visits of one client in two batches: each writes what it adds, and no other state is kept."""
+    schema = "file_name string, byte_offset long, line string, ingest_ts timestamp_ntz"
+    for n in range(2):
+        land(spark, f"{scratch}/landing", str(n), ["2024-05-01 10:00:00"] * (n + 1))
+        lines = jobs.read_landed_lines(spark, f"{scratch}/landing/*", schema)
+        query = getattr(jobs, name)(lines, f"{scratch}/sink", f"{scratch}/checkpoint")
+        query.processAllAvailable()
+        assert not query.lastProgress["stateOperators"]
+        query.stop()
+    changes = spark.read.parquet(f"{scratch}/sink").collect()
+    assert sorted((r.batch_id, r.n_records) for r in changes) == [(0, 1), (1, 2)]
