@@ -8,9 +8,9 @@ change table partitioned by batch id.  A replayed batch overwrites its own
 partition, so the sink is exactly-once.  From time to time the changes so far are
 merged into one table, so that reading doesn't take longer with every batch.
 
-Clients' include counts and vetoes add up, so a batch writes what its own lines add, and
+Per-client counts and vetoes add up, so a batch writes what its own lines add, and
 the change table is the state: a batch costs what its lines cost, however many
-clients came before.  Keyword counts run in update mode with Spark's state store,
+clients came before.  Counts per window run in update mode with Spark's state store,
 which knows when a window is final; there the latest row per key is current.
 Stateless queries append to a Parquet file sink, whose commit log is exactly-once by
 itself.
@@ -125,13 +125,13 @@ def _merge_changes(spark: SparkSession, sink: str, merge: Callable[[DataFrame],
 
 def keyword_frequency_stream(lines: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
     """Per-client keyword counts, updated after each micro-batch."""
-    counts = clients.keyword_counts(records.keyword_records(lines, FREQ), FREQ)
-    return _start_changes(counts, sink, checkpoint, "keyword_frequency_stream",
-                          lambda batch: batch, lambda changes: _latest(changes, ("client_id", "keyword")))
+    recs = records.keyword_records(lines, FREQ).select("client_id", "record_lc")
+    return _start_changes(recs, sink, checkpoint, "keyword_frequency_stream",
+                          lambda batch: clients.keyword_counts(batch, FREQ), clients.sum_counts)
 
 
 def read_keyword_frequency(spark: SparkSession, sink: str) -> DataFrame:
-    return _latest(_changes(spark, sink), ("client_id", "keyword"))
+    return clients.sum_counts(_changes(spark, sink))
 
 
 def find_and_exclude_stream(lines: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:

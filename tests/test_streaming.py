@@ -129,7 +129,7 @@ def test_a_batch_of_all_that_has_landed(spark, scratch):
     assert [r.n_records for r in jobs.read_windowed_keyword_hits(spark, f"{scratch}/sink").collect()] == [1, 1, 1]
 
 
-@pytest.mark.parametrize("name", ["find_and_exclude_stream"])
+@pytest.mark.parametrize("name", ["find_and_exclude_stream", "keyword_frequency_stream"])
 def test_a_batch_costs_what_its_own_lines_cost(spark, scratch, name):
     """Made-up visits of one client in two batches: each writes what it adds, and no other state is kept."""
     schema = "file_name string, byte_offset long, line string, ingest_ts timestamp_ntz"
