restartable_keyword_frequency: count all arrival days in one scan

Symptom: each arrival day read the log lines three times: twice to count the day and once for its list of files.
Evidence: over 600,000 lines that arrive on 19 days, the query scanned access_lines 58 times, read 36.7 million rows and shuffled 286 MB.
Fix: the new files and their counts are staged by arrival day in one pass, and each day's batch merges and commits its own part; an interrupted run counts the days not committed again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1071 -> 720 s, shuffle 2.88 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 20.19 -> 1.67 GB, longest task 6 -> 16 s, peak JVM execution memory of a task 67 -> 84 MB; at 6 GB of input CPU 3300 -> 1848 s, shuffle 17.17 -> 7.64 GB, spill 0.00 -> 0.00 GB, read 121.07 -> 9.99 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 84 -> 268 MB; with hot keys, at 1 GB of input CPU 1186 -> 697 s, shuffle 2.88 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 20.19 -> 1.67 GB, longest task 9 -> 19 s, peak JVM execution memory of a task 67 -> 84 MB.

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -212,6 +212,35 @@ def _count_new_files(spark: SparkSession, folder: str, table: TotalsTable, count
     return table.current()
 
 
+def _count_by_arrival_day(spark: SparkSession, folder: str, table: TotalsTable, name: str, count: Callable[[DataFrame], DataFrame],
+                          merge: Merge, max_batches: int | None = None, before_commit: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Count the files that no committed batch has counted, one arrival day per batch, and merge them in.
+
+    A file lands as a whole, so its name tells whether it is done, also when it
+    lands later on a day that has a batch already.  ``count`` turns lines with an
+    arrival_day into rows with it.  They are staged by day once, so that a batch
+    reads its own part instead of scanning the logs again.  The filter on
+    ``ingest_ts``, a plain column, reaches the Parquet scan.
+    """
+    lines, first = tables.access_lines(spark, folder).withColumn("arrival_day", F.to_date("ingest_ts")), not table.log()
+    files = lines.where("ingest_ts is not null").select("file_name", "arrival_day").distinct()
+    if not first:
+        files = files.join(table.applied_files(), "file_name", "left_anti")
+    files = _stage_by(files, spark, f"{name}-files", "arrival_day")
+    days = _batch_keys(files, "arrival_day")[:max_batches]
+    if not days:
+        return table.current()
+    start, end = (F.lit(day).cast("timestamp_ntz") for day in (days[0], days[-1] + timedelta(days=1)))
+    fresh = lines.where((F.col("ingest_ts") >= start) & (F.col("ingest_ts") < end))
+    if not first:
+        fresh = fresh.join(files.select("file_name"), "file_name", "left_semi")
+    daily = _stage_by(count(fresh), spark, f"{name}-days", "arrival_day")
+    for day in days:
+        today = F.col("arrival_day") == F.lit(day)
+        table.apply(str(day), daily.where(today), merge, files.where(today).select("file_name"), before_commit)
+    return table.current()
+
+
 DAY_TOTALS = "log_day date, client_id string, keyword string, n_records bigint"
 
 
@@ -242,7 +271,10 @@ def restartable_keyword_frequency(spark: SparkSession, folder: str, state: str |
     batches of this call, and ``before_commit`` runs between writing a batch's rows and
     committing them (a stop there leaves the batch to be redone).
     """
+    def count(lines: DataFrame) -> DataFrame:
+        recs = job_records(spark, folder, FREQ, keep=("arrival_day",), lines=lines)
+        return clients.keyword_counts(recs, FREQ, by=("arrival_day", "client_id"))
+
     keys = ("client_id", "keyword")
     table = TotalsTable(spark, state or new_folder(spark, "restartable_keyword_frequency"), COUNT_TOTALS, keys)
-    return _count_new_files(spark, folder, table, lambda lines: clients.keyword_counts(job_records(spark, folder, FREQ, lines=lines), FREQ),
-                            add_counts(keys), max_batches, before_commit)
+    return _count_by_arrival_day(spark, folder, table, "restartable_keyword_frequency", count, add_counts(keys), max_batches, before_commit)

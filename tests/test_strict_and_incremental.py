@@ -72,6 +72,25 @@ def test_files_landing_later_on_a_counted_day(spark, sf001, scratch):
         assert not diff(normalize(job(spark, f"{scratch}/all", state=state).collect()), normalize(whole(spark, f"{scratch}/all").collect()))
 
 
+@pytest.mark.parametrize("job", [incremental.restartable_keyword_frequency])
+def test_arrival_days_share_one_scan(spark, scratch, monkeypatch, job):
+    # Made-up lines: file b arrives over two days, one of its lines is there twice, and one has no arrival time.
+    rows = [("a", 0, "A", "2024-05-02"), ("b", 0, "A", "2024-05-02"), ("b", 1, "B", "2024-05-03"), ("b", 1, "B", "2024-05-03"),
+            ("c", 0, None, "2024-05-05"), ("d", 0, "A", "2024-05-06"), ("e", 0, "C", None)]
+    (spark.createDataFrame([(f"col/2024-05-01/{f}", n, c and f"x|{c * 32}|qunar", t) for f, n, c, t in rows],
+                           "file_name string, byte_offset long, line string, t string")
+     .select("file_name", "byte_offset", "line", F.col("t").cast("timestamp_ntz").alias("ingest_ts"))
+     .write.parquet(f"{scratch}/access_lines.parquet"))
+    scans = []
+    monkeypatch.setattr(incremental, "job_records", lambda *args, **kws: scans.append(1) or jobs.job_records(*args, **kws))
+    for _ in range(2):  # the second time, no file is new
+        found = job(spark, scratch, state=f"{scratch}/state").collect()
+        assert sorted((r.client_id[0], r.n_records) for r in found) == [("A", 3), ("B", 2)]
+    assert len(scans) == 1
+    batches = spark.read.parquet(f"{scratch}/state/_applied").orderBy("seq").collect()
+    assert [r.batch for r in batches if r.batch != "None"] == ["2024-05-02", "2024-05-03", "2024-05-05", "2024-05-06"]
+
+
 def test_sample_does_not_depend_on_tasks(spark, sf001):
     def sample() -> list:
         rows = sample_rows(spark.read.parquet(f"{sf001}/access_lines.parquet"), 0.05, 7)
