arrival_batched_daily_counts: count all arrival days in one scan

Symptom: each arrival day read the log lines three times: twice to count the day and once for its list of files.
Evidence: over 60,000 lines that arrive on 15 days, the query scanned access_lines 46 times, read 3.1 million rows and shuffled 41 MB.
Fix: the job takes its batches from counts staged by arrival day in one pass, as restartable_keyword_frequency does; each day is still merged and committed on its own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1224 -> 885 s, shuffle 5.25 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 21.19 -> 2.68 GB, longest task 10 -> 21 s, peak JVM execution memory of a task 67 -> 84 MB; at 6 GB of input CPU 4122 -> 2996 s, shuffle 30.88 -> 21.30 GB, spill 0.00 -> 0.00 GB, read 127.06 -> 16.00 GB, longest task 13 -> 24 s, peak JVM execution memory of a task 268 -> 336 MB; with hot keys, at 1 GB of input CPU 1178 -> 771 s, shuffle 5.25 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 21.19 -> 2.68 GB, longest task 5 -> 16 s, peak JVM execution memory of a task 67 -> 84 MB.

@@ -192,26 +192,6 @@ def incremental_exclusion(spark: SparkSession, folder: str, state: str | None =
     return clients.keep_qualified_clients(_count_by_log_day(spark, folder, table, "incremental_exclusion", count, merge, publish))
 
 
-def _count_new_files(spark: SparkSession, folder: str, table: TotalsTable, count: Callable[[DataFrame], DataFrame], merge: Merge,
-                     max_batches: int | None = None, before_commit: Callable[[DataFrame], None] | None = None) -> DataFrame:
-    """Count the files that no committed batch has counted, one arrival day per batch, and merge them in.
-
-    A file lands as a whole, so its name tells whether it is done, also when it
-    lands later on a day that has a batch already.  The filter on ``ingest_ts``, a
-    plain column, reaches the Parquet scan.
-    """
-    lines = tables.access_lines(spark, folder)
-    landed = lines.select("file_name", "ingest_ts").distinct().join(table.applied_files(), "file_name", "left_anti")
-    days = [r[0] for r in landed.select(F.to_date("ingest_ts").alias("d")).distinct().orderBy("d").collect()]
-    for day in days[:max_batches]:
-        start = F.lit(day).cast("timestamp_ntz")
-        today = (F.col("ingest_ts") >= start) & (F.col("ingest_ts") < start + F.expr("INTERVAL 1 DAY"))
-        files = landed.where(today).select("file_name").distinct()
-        batch = lines.where(today).join(files, "file_name", "left_semi")
-        table.apply(str(day), count(batch), merge, files, before_commit)
-    return table.current()
-
-
 def _count_by_arrival_day(spark: SparkSession, folder: str, table: TotalsTable, name: str, count: Callable[[DataFrame], DataFrame],
                           merge: Merge, max_batches: int | None = None, before_commit: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """Count the files that no committed batch has counted, one arrival day per batch, and merge them in.
@@ -250,12 +230,12 @@ def arrival_batched_daily_counts(spark: SparkSession, folder: str, state: str |
     A late file lands in a later batch but updates the log day it belongs to.
     """
     def count(lines: DataFrame) -> DataFrame:
-        recs = job_records(spark, folder, FREQ, keep=("file_name",), lines=lines).withColumn("log_day", log_day("file_name"))
-        return clients.keyword_counts(recs, FREQ, by=("log_day", "client_id"))
+        recs = job_records(spark, folder, FREQ, keep=("file_name", "arrival_day"), lines=lines).withColumn("log_day", log_day("file_name"))
+        return clients.keyword_counts(recs, FREQ, by=("arrival_day", "log_day", "client_id"))
 
     keys = ("log_day", "client_id", "keyword")
     table = TotalsTable(spark, state or new_folder(spark, "arrival_batched_daily_counts"), DAY_TOTALS, keys)
-    return _count_new_files(spark, folder, table, count, add_counts(keys))
+    return _count_by_arrival_day(spark, folder, table, "arrival_batched_daily_counts", count, add_counts(keys))
 
 
 COUNT_TOTALS = "client_id string, keyword string, n_records bigint"

@@ -72,7 +72,7 @@ def test_files_landing_later_on_a_counted_day(spark, sf001, scratch):
         assert not diff(normalize(job(spark, f"{scratch}/all", state=state).collect()), normalize(whole(spark, f"{scratch}/all").collect()))
 
 
-@pytest.mark.parametrize("job", [incremental.restartable_keyword_frequency])
+@pytest.mark.parametrize("job", [incremental.restartable_keyword_frequency, incremental.arrival_batched_daily_counts])
 def test_arrival_days_share_one_scan(spark, scratch, monkeypatch, job):
     # Made-up lines: file b arrives over two days, one of its lines is there twice, and one has no arrival time.
     rows = [("a", 0, "A", "2024-05-02"), ("b", 0, "A", "2024-05-02"), ("b", 1, "B", "2024-05-03"), ("b", 1, "B", "2024-05-03"),
